@@ -36,17 +36,24 @@ ALERT_COLUMNS = [
 ]
 
 
+FLAT_FLOW_COLUMNS = [
+    "cloud", "time", "ingested_at", "account_uid", "region", "instance_uid", "vpc_uid",
+    "src_ip", "dst_ip", "dst_port", "action", "direction", "bytes", "packets",
+]
+
+
+def flatten_flows(flows: DataFrame) -> DataFrame:
+    """Flow rows with a direction label (ingress, egress or unknown)."""
+    d = F.col("direction_id")
+    label = F.when(d == 1, "ingress").when(d == 2, "egress").otherwise("unknown")
+    return flows.withColumn("direction", label).select(*FLAT_FLOW_COLUMNS)
+
+
 def recent_flows(flows: DataFrame, now, lookback_days: int = 30) -> DataFrame:
     """Flows ingested within ``lookback_days`` of ``now`` (ingest time, so late events count),
     with a direction label."""
     cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(F.lit(lookback_days))
-    d = F.col("direction_id")
-    return flows.filter(F.col("ingested_at") >= cutoff).select(
-        "cloud", "time", "ingested_at", "account_uid", "region", "instance_uid", "vpc_uid",
-        "src_ip", "dst_ip", "dst_port", "action",
-        F.when(d == 1, "ingress").when(d == 2, "egress").otherwise("unknown").alias("direction"),
-        "bytes", "packets",
-    )
+    return flatten_flows(flows.filter(F.col("ingested_at") >= cutoff))
 
 
 def flow_endpoints(flows: DataFrame) -> DataFrame:
@@ -75,14 +82,14 @@ def _ioc_side(iocs: DataFrame, now, ranges: bool) -> DataFrame:
     )
 
 
-def _hits(joined: DataFrame, match_type: str) -> DataFrame:
+def _hits(joined: DataFrame, match_type: str, carry: list[str] | None = None) -> DataFrame:
     port_ok = F.col("dest_port").isNull() | (F.col("dst_port") == F.col("dest_port"))
     return joined.filter(F.coalesce(port_ok, F.lit(False))).select(
-        *HIT_COLUMNS[:-1], F.lit(match_type).alias("match_type"), *IOC_CONTEXT
+        *HIT_COLUMNS[:-1], F.lit(match_type).alias("match_type"), *IOC_CONTEXT, *(carry or [])
     )
 
 
-def match_exact_iocs(flat_flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
+def match_exact_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
     """Flow sides equal to an active single-address indicator, honouring its port.
 
     The port rule applies to the flow's destination port on either side.
@@ -90,7 +97,7 @@ def match_exact_iocs(flat_flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
     """
     ends = flow_endpoints(flat_flows)
     exact = _ioc_side(iocs, now, ranges=False).drop("prefix_length")
-    return _hits(ends.join(exact, ["_ver", "_hi", "_lo"], "inner"), "exact")
+    return _hits(ends.join(exact, ["_ver", "_hi", "_lo"], "inner"), "exact", carry)
 
 
 def prefix_lengths(ranges: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def prefix_lengths(ranges: DataFrame) -> DataFrame:
     return ranges.select("_ver", "prefix_length").distinct()
 
 
-def match_cidr_iocs(flat_flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
+def match_cidr_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
     """Flow sides inside an active indicator range; every containing range matches."""
     ends = flow_endpoints(flat_flows)
     ranges = _ioc_side(iocs, now, ranges=True)
@@ -115,12 +122,14 @@ def match_cidr_iocs(flat_flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
         ["_ver", "prefix_length", "_net_hi", "_net_lo"],
         "inner",
     ).drop("prefix_length", "_net_hi", "_net_lo")
-    return _hits(ends.join(contained, ["_ver", "_hi", "_lo"], "inner"), "cidr")
+    return _hits(ends.join(contained, ["_ver", "_hi", "_lo"], "inner"), "cidr", carry)
 
 
-def match_iocs(flat_flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
+def match_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
     """Exact and range hits together."""
-    return match_exact_iocs(flat_flows, iocs, now).unionByName(match_cidr_iocs(flat_flows, iocs, now))
+    return match_exact_iocs(flat_flows, iocs, now, carry).unionByName(
+        match_cidr_iocs(flat_flows, iocs, now, carry)
+    )
 
 
 def alert_key(hits: DataFrame) -> DataFrame:

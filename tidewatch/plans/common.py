@@ -45,3 +45,17 @@ def ingest(
     stream = transform(landed_stream(spark, tables, source))
     append_available(stream, f"{run}/table", f"{run}/checkpoint")
     return read_sink(spark, f"{run}/table", stream.schema)
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table under the shared state root and read it back.
+
+    Used where one result feeds several branches of a job: the branches
+    scan the written table instead of recomputing (and re-planning) its
+    lineage, and a lost executor does not send the job back to the sources.
+    """
+    from ..context import new_run_dir
+
+    path = f"{new_run_dir(spark, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

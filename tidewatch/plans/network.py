@@ -6,13 +6,13 @@ landed tables -- and returns a DataFrame; ``now`` defaults to the report time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import alerts as A
 from ..operators import cloud as N
 from ..operators import intel as T
-from .common import REPORT_TIME, landed
+from .common import REPORT_TIME, landed, materialize
 
 INGEST_VPC_COLUMNS = [
     "line_id", "source_file", "ingested_at", "time", "start_time", "account_uid", "region",
@@ -93,8 +93,10 @@ def indicator_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def indicator_table(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
-    """The indicator table after every fetch was upserted in order and expired at ``now``."""
-    return T.replay_indicator_history(indicator_history(spark, tables), now).select(*T.IOC_COLUMNS)
+    """The indicator table after every fetch was upserted in order and expired at ``now``
+    (written once per call and read back)."""
+    table = T.replay_indicator_history(indicator_history(spark, tables), now).select(*T.IOC_COLUMNS)
+    return materialize(spark, table, "indicator_table")
 
 
 # ---------------------------------------------------------------- matches
@@ -116,8 +118,8 @@ def hits(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
 
 
 def network_alerts(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
-    """Recomputed network alerts (not written)."""
-    return A.build_alerts(A.aggregate_hits(hits(spark, tables, now)))
+    """Recomputed network alerts, written once per call and read back."""
+    return materialize(spark, A.build_alerts(A.aggregate_hits(hits(spark, tables, now))), "network_alerts")
 
 
 def bad_contact_instances(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
@@ -132,3 +134,407 @@ def bad_contact_instances(spark: SparkSession, tables: str, now=REPORT_TIME) ->
         F.max("time").alias("last_seen"),
         F.count_if(F.col("action") == "Allowed").alias("allowed_flows"),
     )
+
+
+# ------------------------------------------------------------ alert table
+
+ALERTS_TABLE_PARTITION = "alert_type"
+
+
+def generate_network_alerts(
+    spark: SparkSession, tables: str, now=REPORT_TIME, alerts_table: str | None = None
+) -> DataFrame:
+    """Recompute network alerts and replace the ``ti_network`` part of the alerts table.
+
+    Other alert types in the table are untouched; an empty result clears the
+    part.  Returns the replaced part read back.
+    """
+    from ..context import new_run_dir
+    from ..sources.sinks import replace_partition
+
+    table = alerts_table or f"{new_run_dir(spark, 'alerts')}/alerts"
+    alerts = network_alerts(spark, tables, now).withColumn("_computed_at", F.lit(now).cast("timestamp"))
+    replace_partition(alerts, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE)
+    part = spark.read.schema(alerts.drop(ALERTS_TABLE_PARTITION).schema).parquet(
+        f"{table}/{ALERTS_TABLE_PARTITION}={A.ALERT_TYPE}"
+    )
+    return part.withColumn(ALERTS_TABLE_PARTITION, F.lit(A.ALERT_TYPE)).select(*A.ALERT_COLUMNS)
+
+
+def refresh_network_iocs(
+    spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None
+) -> DataFrame:
+    """Maintain the indicator table by replaying every fetch in time order.
+
+    Each run reads each feed's newest fetch as of that fetch time, upserts it
+    on ``ioc_id``, deletes expired rows and writes the table (so every run
+    starts from a written table, not a growing plan); a final expiry runs at
+    ``now``.  The fetch times are a short list read from the feed table.
+    """
+    from ..context import new_run_dir
+
+    run = run_dir or new_run_dir(spark, "network_iocs")
+    raw = T.parse_feed_lines(landed(spark, tables, "feed_lines"))
+    enriched = materialize(
+        spark, T.enrich_iocs(T.drop_reserved_iocs(T.canonicalize_iocs(raw))), "indicator_history"
+    )
+    times = [r[0] for r in enriched.select("fetch_timestamp").distinct().orderBy("fetch_timestamp").collect()]
+    state = spark.createDataFrame([], T.batch_rows(enriched).schema)
+    for i, t in enumerate(times):
+        history = T.retain_raw_iocs(enriched.filter(F.col("fetch_timestamp") <= F.lit(t)), t)
+        batch = T.batch_rows(T.latest_feed_batch(history).filter(F.col("fetch_timestamp") == F.lit(t)))
+        nxt = T.expire_iocs(T.upsert_iocs(state, batch), t)
+        nxt.write.mode("overwrite").parquet(f"{run}/v={i}")
+        state = spark.read.parquet(f"{run}/v={i}")
+    final = T.expire_iocs(state, now)
+    final.write.mode("overwrite").parquet(f"{run}/final")
+    return spark.read.parquet(f"{run}/final").select(*T.IOC_COLUMNS)
+
+
+def ioc_funnel(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Raw, valid, public and dropped indicator rows per feed for the newest fetch."""
+    batch = T.latest_feed_batch(raw_iocs(spark, tables, now))
+    valid = T.canonicalize_iocs(batch)
+    public = T.drop_reserved_iocs(valid)
+    counts = [
+        d.groupBy("feed_name").agg(F.count(F.lit(1)).alias(name))
+        for d, name in ((batch, "raw_rows"), (valid, "valid_rows"), (public, "public_rows"))
+    ]
+    j = counts[0].join(counts[1], "feed_name", "left").join(counts[2], "feed_name", "left")
+    v = F.coalesce(F.col("valid_rows"), F.lit(0))
+    p = F.coalesce(F.col("public_rows"), F.lit(0))
+    return j.select(
+        "feed_name", "raw_rows", v.alias("valid_rows"), p.alias("public_rows"),
+        (F.col("raw_rows") - v).alias("invalid_dropped"), (v - p).alias("reserved_dropped"),
+    )
+
+
+def ioc_health(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Indicator counts by feed, category, confidence and range flag with expiry health."""
+    iocs = indicator_table(spark, tables, now)
+    n = F.lit(now).cast("timestamp")
+    active = F.col("expires_at") > n
+    return iocs.groupBy("feed_name", "threat_category", "confidence_score", "is_network_range").agg(
+        F.count(F.lit(1)).alias("indicators"),
+        F.count_if(F.col("dest_port").isNotNull()).alias("with_port"),
+        F.count_if(active).alias("active"),
+        F.count_if(active & (F.col("expires_at") <= n + F.expr("INTERVAL 24 HOURS"))).alias("expiring_24h"),
+        F.count_if(active & (F.col("expires_at") <= n + F.expr("INTERVAL 48 HOURS"))).alias("expiring_48h"),
+        F.count_if(F.col("expires_at") <= n).alias("expired"),
+        F.min(F.when(active, F.col("expires_at"))).alias("soonest_expiry"),
+        F.max("last_seen_at").alias("newest_seen"),
+    )
+
+
+def feed_freshness(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Per feed over the last two days: last fetch, rows, age in minutes, stale after 25 hours."""
+    n = F.lit(now).cast("timestamp")
+    raw = raw_iocs(spark, tables, now).filter(
+        (F.col("fetch_timestamp") >= n - F.expr("INTERVAL 2 DAYS")) & (F.col("fetch_timestamp") <= n)
+    )
+    g = raw.groupBy("feed_name").agg(F.max("fetch_timestamp").alias("last_fetch"), F.count(F.lit(1)).alias("rows"))
+    age = F.floor((F.unix_micros(n) - F.unix_micros(F.col("last_fetch"))) / F.lit(60_000_000)).cast("long")
+    return g.select("feed_name", "last_fetch", "rows", age.alias("age_minutes"), (age > 25 * 60).alias("stale"))
+
+
+# ----------------------------------------------------------- alert views
+
+
+def alert_messages(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Notification messages for pending alerts (an empty ledger: all of them)."""
+    from ..streaming.delivery import LEDGER_SCHEMA
+
+    alerts = network_alerts(spark, tables, now)
+    return A.alert_messages(A.pending_alerts(alerts, spark.createDataFrame([], LEDGER_SCHEMA)))
+
+
+def forward_alerts(
+    spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None, publisher=None
+) -> DataFrame:
+    """Deliver new alerts once each to the outbox and return the delivery ledger."""
+    from ..context import new_run_dir
+    from ..streaming.delivery import forward_alerts as forward
+
+    run = run_dir or new_run_dir(spark, "forward_alerts")
+    return forward(network_alerts(spark, tables, now), f"{run}/ledger", f"{run}/outbox", now, publisher)
+
+
+def expire_alerts(spark: SparkSession, tables: str, now=REPORT_TIME, later="2025-07-08 00:00:00") -> DataFrame:
+    """Alerts whose indicator is gone from the table (as expired at ``later``) become Expired."""
+    alerts = network_alerts(spark, tables, now)
+    iocs = T.expire_iocs(indicator_table(spark, tables, now), later)
+    return A.expire_alerts(alerts, iocs).select("alert_id", "observable_id", "status", "would_expire")
+
+
+def case_dispositions(spark: SparkSession, tables: str, alerts: DataFrame) -> DataFrame:
+    """Decisions taken from the cases table: alerts on an instance under a case are Resolved."""
+    cases = landed(spark, tables, "cases").filter(F.col("instance_id").isNotNull())
+    on_case = alerts.join(
+        cases.select(F.col("instance_id").alias("instance_uid")).distinct(), "instance_uid", "left_semi"
+    )
+    return on_case.select("alert_id", F.lit("Resolved").alias("decision")).distinct()
+
+
+def apply_dispositions(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    alerts = network_alerts(spark, tables, now)
+    return A.apply_dispositions(alerts, case_dispositions(spark, tables, alerts)).select(
+        "alert_id", "instance_uid", "status"
+    )
+
+
+def triage_alerts(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    return A.triage_alerts(network_alerts(spark, tables, now)).select(
+        "alert_id", "instance_uid", "observable_id", "escalate"
+    )
+
+
+def alert_summary(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Alerts and flows by severity, match type and direction, with recent active alerts."""
+    alerts = network_alerts(spark, tables, now)
+    recent = (F.col("status") == "Active") & (
+        F.col("last_seen_at") >= F.lit(now).cast("timestamp") - F.expr("INTERVAL 24 HOURS")
+    )
+    return alerts.groupBy("severity", "match_type", "flow_direction").agg(
+        F.countDistinct("alert_id").alias("alerts"),
+        F.sum("flow_count").cast("long").alias("flows"),
+        F.countDistinct(F.when(recent, F.col("alert_id"))).alias("active_24h"),
+    )
+
+
+def top_iocs(spark: SparkSession, tables: str, now=REPORT_TIME, k: int = 10) -> DataFrame:
+    """The ``k`` indicator values with the most alerts, with flow and byte totals."""
+    alerts = network_alerts(spark, tables, now)
+    g = alerts.groupBy("observable_value").agg(
+        F.countDistinct("alert_id").alias("alerts"),
+        F.sum("flow_count").cast("long").alias("flows"),
+        F.sum("total_bytes").cast("long").alias("bytes"),
+    )
+    top = g.orderBy(F.desc("alerts"), F.desc("flows"), F.asc("observable_value")).limit(k)
+    w = F.row_number().over(Window.orderBy(F.desc("alerts"), F.desc("flows"), F.asc("observable_value")))
+    return top.select(w.cast("int").alias("rank"), "observable_value", "alerts", "flows", "bytes")
+
+
+def alert_pivots(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Each alert with its indicator record and pivots to related alerts and feeds."""
+    alerts = network_alerts(spark, tables, now)
+    iocs = indicator_table(spark, tables, now)
+    one = alerts.select("alert_id", "instance_uid", "observable_id", "observable_value").distinct()
+    on_instance = one.filter(F.col("instance_uid").isNotNull()).groupBy("instance_uid").agg(
+        F.countDistinct("observable_id").alias("_iocs")
+    )
+    on_ioc = one.groupBy("observable_id").agg(F.countDistinct("instance_uid").alias("_instances"))
+    feeds = iocs.groupBy(F.col("ioc_value").alias("observable_value")).agg(
+        F.array_sort(F.collect_set("feed_name")).alias("listing_feeds")
+    )
+    record = iocs.select(
+        F.col("ioc_id").alias("observable_id"), "feed_name", "threat_category", "confidence_score",
+        "first_seen_at", "last_seen_at",
+    )
+    j = (
+        one.join(on_instance, "instance_uid", "left")
+        .join(on_ioc, "observable_id", "left")
+        .join(feeds, "observable_value", "left")
+        .join(record, "observable_id", "left")
+    )
+    own = F.when(F.col("instance_uid").isNotNull(), 1).otherwise(0)
+    return j.select(
+        "alert_id", "feed_name", "threat_category", "confidence_score", "first_seen_at", "last_seen_at",
+        F.when(F.col("instance_uid").isNotNull(), F.col("_iocs") - 1).otherwise(0).cast("long").alias("other_iocs"),
+        (F.coalesce(F.col("_instances"), F.lit(0)) - own).cast("long").alias("other_instances"),
+        F.coalesce(F.col("listing_feeds"), F.array().cast("array<string>")).alias("listing_feeds"),
+    )
+
+
+def flows_around_alert(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Every flow of an alerted instance from an hour before first sight to an hour after last."""
+    alerts = network_alerts(spark, tables, now).filter(F.col("instance_uid").isNotNull())
+    spans = alerts.groupBy("alert_id", "instance_uid").agg(
+        F.min("first_seen_at").alias("_first"), F.max("last_seen_at").alias("_last")
+    )
+    flows = union_flows(spark, tables).filter(F.col("instance_uid").isNotNull())
+    j = flows.join(spans, "instance_uid").filter(
+        (F.col("time") >= F.col("_first") - F.expr("INTERVAL 1 HOUR"))
+        & (F.col("time") <= F.col("_last") + F.expr("INTERVAL 1 HOUR"))
+    )
+    return j.select("alert_id", "instance_uid", "time", "src_ip", "dst_ip", "dst_port", "action", "bytes")
+
+
+def hourly_contact_profile(spark: SparkSession, tables: str, now=REPORT_TIME, hours: int = 48) -> DataFrame:
+    """Per instance and indicator value: hourly totals, ports and first action; latest ``hours`` hours."""
+    h = hits(spark, tables, now).filter(F.col("instance_uid").isNotNull()).withColumn(
+        "hour", F.date_trunc("hour", F.col("time"))
+    )
+    g = h.groupBy("instance_uid", "ioc_value", "hour").agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.sum("bytes").alias("bytes"),
+        F.sum("packets").alias("packets"),
+        F.array_sort(F.collect_set("dst_port")).alias("dst_ports"),
+        F.min_by("action", F.struct("time", "action")).alias("first_action"),
+    )
+    w = Window.partitionBy("instance_uid", "ioc_value").orderBy(F.desc("hour"))
+    return g.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= hours).drop("_rn")
+
+
+def alert_asset_context(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Each instance alert with the instance's inventory context for triage."""
+    from .inventory import inventory
+
+    alerts = network_alerts(spark, tables, now).filter(F.col("instance_uid").isNotNull())
+    one = alerts.select("alert_id", "instance_uid", F.col("account_id").alias("aws_account_id")).distinct()
+    inv = inventory(spark, tables).select(
+        F.col("instance_id").alias("instance_uid"), "aws_account_id", F.col("name_tag").alias("name"),
+        "state", "private_ip", "public_ip", "security_group_names",
+    )
+    return one.join(inv, ["instance_uid", "aws_account_id"], "left").select(
+        "alert_id", "instance_uid", "name", "state", "private_ip", "public_ip", "security_group_names"
+    )
+
+
+def denied_sources_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct sources of non-allowed flows per cloud and destination port.
+
+    A theta sketch per group is exact up to 4096 distinct sources and within
+    a few percent beyond, and merges across partitions without a shuffle of
+    the addresses themselves.
+    """
+    flows = union_flows(spark, tables).filter(~F.coalesce(F.col("action") == "Allowed", F.lit(False)))
+    return flows.groupBy("cloud", "dst_port").agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("src_ip", 12)).cast("double").alias("approx_sources"),
+    )
+
+
+# ------------------------------------------------------ incremental alerts
+
+
+def flow_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The three clouds' landed flow records as one normalized, labelled stream."""
+    from .common import landed_stream
+
+    aws = N.normalize_aws_flows(N.split_flow_lines(landed_stream(spark, tables, "vpc_flow_lines")))
+    azure = N.normalize_azure_flows(N.flatten_azure_flows(landed_stream(spark, tables, "vnet_flow_records")))
+    gcp = N.normalize_gcp_flows(landed_stream(spark, tables, "gcp_log_entries"))
+    return A.flatten_flows(N.union_flows(aws, azure, gcp))
+
+
+def stream_flow_alerts(
+    spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None
+) -> DataFrame:
+    """Accumulate per-alert counters over the flow stream; a rerun adds only new flows."""
+    from ..context import new_run_dir
+    from ..streaming.alert_stream import counter_handler, read_counters
+    from ..streaming.runner import foreach_available
+
+    run = run_dir or new_run_dir(spark, "flow_alert_stream")
+    iocs = indicator_table(spark, tables, now)
+    iocs.write.mode("overwrite").parquet(f"{run}/iocs")
+    iocs = spark.read.parquet(f"{run}/iocs")
+    foreach_available(flow_stream(spark, tables), counter_handler(spark, f"{run}/counters", iocs, now),
+                      f"{run}/checkpoints/flows")
+    return read_counters(spark, f"{run}/counters")
+
+
+def flow_alert_cycle(
+    spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None, publisher=None
+) -> DataFrame:
+    """The ten-minute job: ingest new flow files, recompute alerts, forward new ones.
+
+    Each task starts only after the previous one succeeded.  Ingest resumes
+    from its checkpoints, the alert task replaces its partition of the alerts
+    table, and forwarding consults the ledger, so a second cycle with no new
+    files delivers nothing.  Returns the alerts delivered by this cycle.
+    """
+    from ..context import new_run_dir
+    from ..sources.sinks import replace_partition
+    from ..streaming.delivery import forward_alerts as forward
+    from .cloud import ingest_azure_flows, ingest_gcp_flows, ingest_vpc_flows
+
+    run = run_dir or new_run_dir(spark, "flow_alert_cycle")
+    ingest_vpc_flows(spark, tables, run_dir=f"{run}/aws")
+    ingest_azure_flows(spark, tables, run_dir=f"{run}/azure")
+    ingest_gcp_flows(spark, tables, run_dir=f"{run}/gcp")
+
+    def stored(cloud: str) -> DataFrame:
+        return spark.read.parquet(f"{run}/{cloud}/table")
+
+    flows = N.union_flows(stored("aws"), stored("azure"), stored("gcp"))
+    alerts = A.build_alerts(A.aggregate_hits(A.match_iocs(
+        A.recent_flows(flows, now), indicator_table(spark, tables, now), now
+    )))
+    table = f"{run}/alerts"
+    replace_partition(alerts, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE)
+    current = spark.read.parquet(f"{table}/{ALERTS_TABLE_PARTITION}={A.ALERT_TYPE}").withColumn(
+        ALERTS_TABLE_PARTITION, F.lit(A.ALERT_TYPE)
+    )
+    ledger_path = f"{run}/ledger"
+    before = spark.read.parquet(ledger_path).select("batch_id").distinct() if _exists(spark, ledger_path) else None
+    ledger = forward(current, ledger_path, f"{run}/outbox", now, publisher)
+    if before is not None:
+        ledger = ledger.join(before, "batch_id", "left_anti")
+    best = current.groupBy("alert_id").agg(
+        F.max_by(F.struct("observable_value", "severity"), "flow_count").alias("_a"),
+        F.max("flow_count").alias("flow_count"),
+    )
+    return ledger.select("alert_id").join(best, "alert_id").select(
+        "alert_id", F.col("_a.observable_value").alias("observable_value"),
+        F.col("_a.severity").alias("severity"), "flow_count",
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def delivery_health(spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None) -> DataFrame:
+    """Per alert type: latest delivery batch, last delivery, its age, totals, stalled after 60 minutes."""
+    ledger = forward_alerts(spark, tables, now, run_dir=run_dir)
+    n = F.lit(now).cast("timestamp")
+    g = ledger.groupBy("alert_type").agg(
+        F.max("batch_id").alias("latest_batch"),
+        F.max("forwarded_at").alias("last_forwarded_at"),
+        F.count(F.lit(1)).alias("delivered"),
+    )
+    age = F.floor((F.unix_micros(n) - F.unix_micros(F.col("last_forwarded_at"))) / F.lit(60_000_000)).cast("long")
+    return g.select("alert_type", "latest_batch", "last_forwarded_at", age.alias("age_minutes"),
+                    "delivered", (age > 60).alias("stalled"))
+
+
+def recent_deliveries(spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None) -> DataFrame:
+    """Alerts delivered in the hour before ``now``, newest first, with alert details."""
+    ledger = forward_alerts(spark, tables, now, run_dir=run_dir)
+    n = F.lit(now).cast("timestamp")
+    recent = ledger.filter((F.col("forwarded_at") > n - F.expr("INTERVAL 1 HOUR")) & (F.col("forwarded_at") <= n))
+    alerts = network_alerts(spark, tables, now)
+    one = A.pending_alerts(alerts, spark.createDataFrame([], "alert_id string"))
+    return recent.join(one.drop("alert_type"), "alert_id").select(
+        "alert_id", "forwarded_at", "batch_id", "message_id", "severity", "title", "instance_uid",
+        "observable_value", "flow_count",
+    ).orderBy(F.desc("forwarded_at"), "alert_id")
+
+
+def source_freshness(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
+    """Last arrival and age per log source, and flow lines landed in the last five minutes."""
+    n = F.lit(now).cast("timestamp")
+    age = F.floor((F.unix_micros(n) - F.unix_micros(F.col("last_write"))) / F.lit(60_000_000)).cast("long")
+
+    def last(name: str, column: str, label: str, recent: bool) -> DataFrame:
+        t = landed(spark, tables, name).select(F.col(column).alias("at")).filter(F.col("at") <= n)
+        agg = [F.max("at").alias("last_write")]
+        agg.append(
+            F.count_if(F.col("at") > n - F.expr("INTERVAL 5 MINUTES")).alias("recent_rows")
+            if recent else F.lit(None).cast("long").alias("recent_rows")
+        )
+        return t.agg(*agg).select(F.lit(label).alias("source"), "last_write", "recent_rows")
+
+    parts = [
+        last("vpc_flow_lines", "landed_at", "flows", True),
+        last("trail_records", "landed_at", "api_calls", False),
+        last("config_deliveries", "landed_at", "config", False),
+        last("feed_lines", "fetched_at", "indicators", False),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("source", "last_write", age.alias("age_minutes"), "recent_rows")
