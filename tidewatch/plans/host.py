@@ -65,11 +65,12 @@ def _ids(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
 SILVER: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
     "authentications": {
         "host_auth": lambda b: _ids(
-            E.linux_logins(b).withColumn("source_table", F.lit("host_auth")), E.AUTHENTICATIONS, E.AUTH_COLUMNS
+            E.linux_logins(b).withColumn("source_table", F.lit("host_auth")), E.AUTHENTICATIONS,
+            E.AUTH_STORED_COLUMNS,
         ),
         "host_windows_events": lambda b: _ids(
             E.windows_logins(b).withColumn("source_table", F.lit("host_windows_events")),
-            E.AUTHENTICATIONS, E.AUTH_COLUMNS,
+            E.AUTHENTICATIONS, E.AUTH_STORED_COLUMNS,
         ),
     },
     "processes": {
@@ -248,10 +249,18 @@ def linux_account_changes(spark: SparkSession, tables: str) -> DataFrame:
     return E.linux_account_changes(bronze_tables(spark, tables)["host_auth"]).drop("message")
 
 
+SILVER_COLUMNS = {
+    "authentications": E.AUTH_COLUMNS,
+    "processes": E.PROCESS_COLUMNS,
+    "account_changes": E.ACCOUNT_COLUMNS,
+    "system_events": E.SYSTEM_COLUMNS,
+}
+
+
 def _silver_query(table: str):
     def query(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
         run = run_dir or new_run_dir(spark, f"silver_{table}")
-        return run_silver(spark, tables, table, run)
+        return run_silver(spark, tables, table, run).select(*SILVER_COLUMNS[table])
 
     return query
 
