@@ -224,10 +224,8 @@ def network_alerts(flat_flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
 
 def pending_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Alerts not yet in the delivery ledger, one row per ``alert_id`` (its busiest row)."""
-    w = Window.partitionBy("alert_id").orderBy(
-        F.desc("flow_count"), F.asc_nulls_last("src_ip"), F.asc_nulls_last("dst_ip"),
-        F.asc_nulls_last("dst_port"), F.asc_nulls_last("matched_direction"),
-    )
+    ties = [F.asc_nulls_last(c) for c in ("src_ip", "dst_ip", "dst_port", "matched_direction") if c in alerts.columns]
+    w = Window.partitionBy("alert_id").orderBy(F.desc("flow_count"), *ties)
     one = alerts.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     return one.join(ledger.select("alert_id"), "alert_id", "left_anti")
 
