@@ -80,7 +80,9 @@ def with_address(df: DataFrame, text: str, out: str) -> DataFrame:
     )
     empty = F.array().cast("array<string>")
     df = df.withColumn(t, strip_ws(F.col(text)))
-    df = df.withColumn(s, F.lower(F.col(t))).withColumn(halves, F.split(F.col(s), "::"))
+    # the IPv6 work runs only for text that has a colon
+    df = df.withColumn(s, F.when(F.col(t).contains(":"), F.lower(F.col(t))))
+    df = df.withColumn(halves, F.split(F.col(s), "::"))
     left, right = F.get(F.col(halves), 0), F.get(F.col(halves), 1)
     df = df.withColumn(lg, F.when(left == "", empty).otherwise(F.split(left, ":"))).withColumn(
         rg, F.when(right == "", empty).otherwise(F.split(right, ":"))

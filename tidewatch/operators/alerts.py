@@ -1,12 +1,11 @@
 """Flow-to-indicator matching and the network alert lifecycle.
 
-Matching never compares every flow with every range.  Exact indicators are
-an equi-join on the parsed address.  Ranges are matched on distinct flow
-addresses: each address is masked to every prefix length that occurs among
-the active ranges (at most 33 IPv4 and 129 IPv6 lengths, a table bounded by
-construction) and equi-joined on (version, length, masked address), so cost
-grows with addresses x lengths, not flows x ranges, and nested ranges all
-match.
+Matching never compares every flow with every indicator.  Distinct flow
+addresses are masked to every prefix length that occurs among the active
+indicators (a single address is a full-length range; at most 33 IPv4 and 129
+IPv6 lengths, a table bounded by construction) and equi-joined on (version,
+length, masked address), so cost grows with addresses x lengths, not flows x
+ranges, and nested ranges all match.
 """
 
 from __future__ import annotations
@@ -74,62 +73,67 @@ def flow_endpoints(flows: DataFrame) -> DataFrame:
     ).drop("_ip")
 
 
-def _ioc_side(iocs: DataFrame, now, ranges: bool) -> DataFrame:
-    act = active_iocs(iocs, now).filter(F.col("is_network_range") == F.lit(ranges))
+def _indicator_keys(iocs: DataFrame, now, kinds: tuple[str, ...]) -> DataFrame:
+    """Active indicators keyed by (version, prefix length, network) with their match type.
+
+    A single address is a range of full length (32 or 128), so one probe
+    scheme serves both kinds.
+    """
+    kind = F.when(F.col("is_network_range"), F.lit("cidr")).otherwise(F.lit("exact"))
+    act = active_iocs(iocs, now).withColumn("match_type", kind).filter(F.col("match_type").isin(list(kinds)))
     return with_network_key(act).select(
-        "_ver", "_hi", "_lo", "prefix_length", "ioc_id", "ioc_value", "feed_name", "dest_port",
-        *IOC_CONTEXT,
+        "_ver", "prefix_length", F.col("_hi").alias("_net_hi"), F.col("_lo").alias("_net_lo"),
+        "ioc_id", "ioc_value", "feed_name", "dest_port", "match_type", *IOC_CONTEXT,
     )
 
 
-def _hits(joined: DataFrame, match_type: str, carry: list[str] | None = None) -> DataFrame:
-    port_ok = F.col("dest_port").isNull() | (F.col("dst_port") == F.col("dest_port"))
-    return joined.filter(F.coalesce(port_ok, F.lit(False))).select(
-        *HIT_COLUMNS[:-1], F.lit(match_type).alias("match_type"), *IOC_CONTEXT, *(carry or [])
-    )
+def prefix_lengths(keys: DataFrame) -> DataFrame:
+    """Distinct (version, prefix length) pairs of the indicators: at most 33 + 129 rows."""
+    return keys.select("_ver", "prefix_length").distinct()
 
 
-def match_exact_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
-    """Flow sides equal to an active single-address indicator, honouring its port.
+def match_iocs(
+    flat_flows: DataFrame,
+    iocs: DataFrame,
+    now,
+    carry: list[str] | None = None,
+    kinds: tuple[str, ...] = ("exact", "cidr"),
+) -> DataFrame:
+    """Flow sides equal to an active single-address indicator or inside an active range.
 
-    The port rule applies to the flow's destination port on either side.
-    One row per (flow, side, indicator).
+    One row per (flow, side, indicator); every containing range matches, not
+    only the longest.  The indicator's port, when set, must equal the flow's
+    destination port on either side.  Null or unparsable addresses never
+    match.  Distinct flow addresses are masked to each indicator prefix
+    length and equi-joined to the indicators; the (small) set of matching
+    addresses is then joined back to the flows.
     """
     ends = flow_endpoints(flat_flows)
-    exact = _ioc_side(iocs, now, ranges=False).drop("prefix_length")
-    return _hits(ends.join(exact, ["_ver", "_hi", "_lo"], "inner"), "exact", carry)
-
-
-def prefix_lengths(ranges: DataFrame) -> DataFrame:
-    """Distinct (version, prefix length) pairs of the ranges: at most 33 + 129 rows."""
-    return ranges.select("_ver", "prefix_length").distinct()
-
-
-def match_cidr_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
-    """Flow sides inside an active indicator range; every containing range matches."""
-    ends = flow_endpoints(flat_flows)
-    ranges = _ioc_side(iocs, now, ranges=True)
-    lengths = prefix_lengths(ranges)
+    keys = _indicator_keys(iocs, now, kinds)
     addresses = ends.select("_ver", "_hi", "_lo").distinct()
-    probes = addresses.join(F.broadcast(lengths), "_ver")
+    probes = addresses.join(F.broadcast(prefix_lengths(keys)), "_ver")
     ver, pre = F.col("_ver"), F.col("prefix_length")
-    contained = probes.select(
+    probes = probes.select(
         "_ver", "_hi", "_lo", "prefix_length",
         ip.mask_hi(ver, F.col("_hi"), pre).alias("_net_hi"),
         ip.mask_lo(ver, F.col("_lo"), pre).alias("_net_lo"),
-    ).join(
-        ranges.withColumnRenamed("_hi", "_net_hi").withColumnRenamed("_lo", "_net_lo"),
-        ["_ver", "prefix_length", "_net_hi", "_net_lo"],
-        "inner",
-    ).drop("prefix_length", "_net_hi", "_net_lo")
-    return _hits(ends.join(contained, ["_ver", "_hi", "_lo"], "inner"), "cidr", carry)
-
-
-def match_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
-    """Exact and range hits together."""
-    return match_exact_iocs(flat_flows, iocs, now, carry).unionByName(
-        match_cidr_iocs(flat_flows, iocs, now, carry)
     )
+    contained = probes.join(keys, ["_ver", "prefix_length", "_net_hi", "_net_lo"], "inner").drop(
+        "prefix_length", "_net_hi", "_net_lo"
+    )
+    joined = ends.join(contained, ["_ver", "_hi", "_lo"], "inner")
+    port_ok = F.col("dest_port").isNull() | (F.col("dst_port") == F.col("dest_port"))
+    return joined.filter(F.coalesce(port_ok, F.lit(False))).select(*HIT_COLUMNS, *IOC_CONTEXT, *(carry or []))
+
+
+def match_exact_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
+    """Flow sides equal to an active single-address indicator (see :func:`match_iocs`)."""
+    return match_iocs(flat_flows, iocs, now, carry, ("exact",))
+
+
+def match_cidr_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
+    """Flow sides inside an active indicator range; every containing range matches."""
+    return match_iocs(flat_flows, iocs, now, carry, ("cidr",))
 
 
 def alert_key(hits: DataFrame) -> DataFrame:

@@ -325,11 +325,13 @@ def replay_indicator_history(enriched: DataFrame, now: datetime | str) -> DataFr
         "_exp", _expiry(F.col("fetch_timestamp"), F.col("ttl_days"))
     )
     runs = sightings.select(F.col("fetch_timestamp").alias("_t_next")).distinct()
-    runs = runs.withColumn("_prev_run", F.lag("_t_next").over(Window.orderBy("_t_next")))
-    last_run = sightings.agg(F.max("fetch_timestamp")).first()[0]
+    everything = Window.partitionBy()
+    runs = runs.withColumn("_prev_run", F.lag("_t_next").over(Window.orderBy("_t_next"))).withColumn(
+        "_last_run", F.max("_t_next").over(everything)
+    )
     w = Window.partitionBy("ioc_id").orderBy("fetch_timestamp")
     s = sightings.withColumn("_t_next", F.lead("fetch_timestamp").over(w)).join(
-        runs, "_t_next", "left"
+        runs.drop("_last_run"), "_t_next", "left"
     )
     s = s.withColumn("_break_after", F.coalesce(F.col("_prev_run") > F.col("_exp"), F.lit(False)))
     s = s.withColumn(
@@ -352,7 +354,7 @@ def replay_indicator_history(enriched: DataFrame, now: datetime | str) -> DataFr
         "ttl_days",
         _expiry(F.col("_last_seen"), F.col("ttl_days")).alias("expires_at"),
     )
-    if last_run is None:
-        return table
-    table = table.filter(F.col("expires_at") >= F.lit(last_run))
-    return expire_iocs(table, now)
+    # a row survives the runs after its last sighting only if none came after its expiry
+    last_run = runs.select(F.col("_t_next").alias("last_seen_at"), "_last_run")
+    table = table.join(last_run, "last_seen_at", "inner").filter(F.col("expires_at") >= F.col("_last_run"))
+    return expire_iocs(table.drop("_last_run"), now)
