@@ -101,3 +101,38 @@ def inventory_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def ip_host_labels(spark: SparkSession, tables: str) -> DataFrame:
     return C.ip_host_labels(inventory(spark, tables))
+
+
+_CHANGES_CTE = """
+WITH items AS (SELECT unnest(configurationItems) AS ci FROM config_deliveries),
+changes AS (
+    SELECT ci.resourceType AS resource_type, ci.resourceId AS resource_id,
+           ci.awsAccountId AS aws_account_id,
+           timezone('UTC', TRY_CAST(ci.configurationItemCaptureTime AS TIMESTAMPTZ)) AS capture_time,
+           CASE ci.configurationItemStatus WHEN 'ResourceDiscovered' THEN 'INSERT' WHEN 'OK' THEN 'UPDATE'
+                WHEN 'ResourceDeleted' THEN 'DELETE' WHEN 'ResourceNotRecorded' THEN 'NOT_RECORDED'
+                ELSE 'UNKNOWN' END AS change_type,
+           ci.configurationStateId AS config_state_id, ci.configuration AS configuration
+    FROM items
+)
+"""
+
+# Reference SQL (DuckDB, landed tables as views) for change counts by dimension.
+CHANGE_COUNTS_SQL = _CHANGES_CTE + """
+SELECT 'change_type' AS dimension, change_type AS value, count(*) AS changes FROM changes GROUP BY change_type
+UNION ALL
+SELECT 'resource_type', resource_type, count(*) FROM changes GROUP BY resource_type
+UNION ALL
+SELECT 'account', aws_account_id, count(*) FROM changes GROUP BY aws_account_id
+"""
+
+# Reference SQL (DuckDB, landed tables as views) for the newest change per resource.
+LATEST_RESOURCE_STATE_SQL = _CHANGES_CTE + """
+SELECT aws_account_id, resource_type, resource_id, capture_time, change_type, config_state_id, configuration
+FROM changes
+QUALIFY row_number() OVER (
+    PARTITION BY aws_account_id, resource_type, resource_id
+    ORDER BY capture_time DESC NULLS LAST, TRY_CAST(config_state_id AS BIGINT) DESC NULLS LAST,
+             config_state_id DESC NULLS LAST
+) = 1
+"""

@@ -538,3 +538,26 @@ def source_freshness(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("source", "last_write", age.alias("age_minutes"), "recent_rows")
+
+
+# Reference SQL (DuckDB, landed tables as views) for source_freshness at the report time.
+SOURCE_FRESHNESS_SQL = """
+SELECT source, last_write,
+       CAST(floor((epoch_us(TIMESTAMP '2025-07-01 00:00:00') - epoch_us(last_write)) / 60000000.0) AS BIGINT)
+           AS age_minutes,
+       recent_rows
+FROM (
+    SELECT 'flows' AS source, timezone('UTC', max(landed_at)) AS last_write,
+           count(*) FILTER (WHERE landed_at > TIMESTAMPTZ '2025-06-30 23:55:00+00') AS recent_rows
+    FROM vpc_flow_lines WHERE landed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    UNION ALL
+    SELECT 'api_calls', timezone('UTC', max(landed_at)), CAST(NULL AS BIGINT)
+    FROM trail_records WHERE landed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    UNION ALL
+    SELECT 'config', timezone('UTC', max(landed_at)), CAST(NULL AS BIGINT)
+    FROM config_deliveries WHERE landed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    UNION ALL
+    SELECT 'indicators', timezone('UTC', max(fetched_at)), CAST(NULL AS BIGINT)
+    FROM feed_lines WHERE fetched_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+)
+"""
