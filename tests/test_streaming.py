@@ -22,19 +22,23 @@ def test_stream_counters_equal_one_batch_and_survive_rerun(spark, tables, scratc
     again = sorted(tuple(r) for r in network.stream_flow_alerts(spark, tables, run_dir=run).collect())
     assert rows == again
     flows = A.flatten_flows(network.union_flows(spark, tables))
-    iocs = spark.read.parquet(os.path.join(run, "iocs"))
+    iocs = network.indicator_table(spark, tables)
     batch = alert_stream.alert_deltas(flows, iocs, network.REPORT_TIME)
     assert sorted(tuple(r) for r in batch.select(*alert_stream.COUNTER_COLUMNS).collect()) == rows
 
 
 def test_replayed_batch_does_not_double_count(spark, scratch):
+    from tidewatch.streaming.versions import write_batch_once
+
     root = os.path.join(scratch, "versions")
     schema = alert_stream.COUNTER_SCHEMA
-    spark.createDataFrame([("a", "v", "o", "f", 2, 10, 1, None, None)], schema).write.parquet(f"{root}/v=0")
+    write_batch_once(spark.createDataFrame([("a", "v", "o", "f", 2, 10, 1, None, None)], schema), root, 0)
     delta = spark.createDataFrame([("a", "v", "o", "f", 1, 5, 1, None, None)], schema)
     for _ in range(2):
-        state = spark.read.schema(schema).parquet(f"{root}/v=0")
-        alert_stream.merge_counters(state, delta).write.mode("overwrite").parquet(f"{root}/v=1")
+        state = spark.read.schema(schema).parquet(
+            alert_stream.committed_batches(spark, root)[0]
+        )
+        write_batch_once(alert_stream.merge_counters(state, delta), root, 1)
     assert alert_stream.read_counters(spark, root).collect()[0].flow_count == 3
 
 
@@ -67,10 +71,14 @@ def test_cycle_delivers_once(spark, tables, scratch):
 
 
 def test_alert_partition_replacement_keeps_other_types(spark, tables, scratch):
+    from tidewatch.sources.sinks import read_partition, replace_partition
+
     table = os.path.join(scratch, "alerts")
-    spark.createDataFrame([("x", 1)], "alert_id string, n int").write.parquet(f"{table}/alert_type=other")
+    other = spark.createDataFrame([("x", "other")], "alert_id string, alert_type string")
+    replace_partition(other, table, "alert_type", "other")
     out = network.generate_network_alerts(spark, tables, alerts_table=table)
-    assert out.count() >= 0
-    assert spark.read.parquet(f"{table}/alert_type=other").count() == 1
+    again = network.generate_network_alerts(spark, tables, alerts_table=table)
+    assert out.count() == again.count()
+    assert read_partition(spark, table, "alert_type", "other", "alert_id string").count() == 1
     assert set(out.columns) == set(A.ALERT_COLUMNS)
     assert out.filter(F.col("alert_type") != "ti_network").count() == 0

@@ -57,5 +57,5 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     from ..context import new_run_dir
 
     path = f"{new_run_dir(spark, job)}/table"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

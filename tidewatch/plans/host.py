@@ -18,6 +18,7 @@ from ..context import new_run_dir
 from ..operators import host as H
 from ..operators import host_events as E
 from ..streaming.runner import append_available, foreach_available, read_sink
+from ..streaming.versions import batch_paths, write_batch_once
 from .common import landed, landed_stream
 
 HOST_EVENT_COLUMNS = H.HOST_EVENT_COLUMNS
@@ -135,8 +136,8 @@ def run_silver(spark: SparkSession, tables: str, table: str, run: str) -> DataFr
     """Stream each bronze source of silver ``table`` into it, then read the table back.
 
     Each source has its own checkpoint.  Micro-batches are written sorted,
-    under a folder named by source and batch id, so a replayed batch
-    overwrites its own output instead of duplicating it.
+    once, under a folder named by source and batch id, so a replayed batch
+    that already committed is not written again.
     """
     path = f"{run}/silver/{table}"
     schema = None
@@ -148,15 +149,13 @@ def run_silver(spark: SparkSession, tables: str, table: str, run: str) -> DataFr
         schema = stream.schema
 
         def write(batch: DataFrame, batch_id: int, src: str = src) -> None:
-            (
-                batch.sortWithinPartitions(*SILVER_SORT[table])
-                .write.mode("overwrite")
-                .parquet(f"{path}/_source={src}/_batch={batch_id}")
-            )
+            write_batch_once(batch.sortWithinPartitions(*SILVER_SORT[table]), f"{path}/{src}", batch_id)
 
         foreach_available(stream, write, f"{run}/checkpoints/silver_{table}_{src}")
-    stored = spark.read.option("basePath", path).schema(schema).parquet(f"{path}/_source=*/_batch=*")
-    return stored.select(*schema.fieldNames())
+    paths = [p for src in SILVER[table] for p in batch_paths(spark, f"{path}/{src}")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -74,17 +74,13 @@ def refresh_ec2_inventory(spark: SparkSession, tables: str, run_dir: str | None
     The table lives under ``run_dir``; a later run with newer deliveries
     replaces an instance only on a strictly newer capture.
     """
+    from ..streaming.versions import read_latest, write_version
+
     run = run_dir or new_run_dir(spark, "ec2_inventory")
     batch = inventory(spark, tables).select(*C.INVENTORY_COLUMNS)
-    table = f"{run}/inventory"
-    try:
-        state = spark.read.parquet(table)
-    except Exception:
-        state = spark.createDataFrame([], batch.schema)
-    nxt = C.upsert_inventory(state, batch)
-    out = f"{run}/inventory_next"
-    nxt.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*C.INVENTORY_COLUMNS)
+    state = read_latest(spark, f"{run}/inventory", batch.schema)
+    path = write_version(C.upsert_inventory(state, batch), f"{run}/inventory")
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def describe_instances(spark: SparkSession, tables: str) -> DataFrame:

@@ -266,14 +266,12 @@ def materialize_timelines(spark: SparkSession, tables: str, run_dir: str | None
 
     run = run_dir or new_run_dir(spark, "timelines")
     inv = Investigation(spark, tables)
+    from ..streaming.versions import read_latest, write_version
+
     rows = timeline_rows(inv)
-    table = f"{run}/timeline"
-    try:
-        state = spark.read.parquet(table)
-    except Exception:
-        state = spark.createDataFrame([], rows.schema)
-    upsert_timeline(state, rows).write.mode("overwrite").parquet(f"{table}_next")
-    return spark.read.parquet(f"{table}_next")
+    state = read_latest(spark, f"{run}/timeline", rows.schema)
+    path = write_version(upsert_timeline(state, rows), f"{run}/timeline")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 # ----------------------------------------------------------- graphs

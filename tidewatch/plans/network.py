@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import alerts as A
 from ..operators import cloud as N
 from ..operators import intel as T
+from ..streaming.versions import write_version
 from .common import REPORT_TIME, landed, materialize
 
 INGEST_VPC_COLUMNS = [
@@ -150,15 +151,13 @@ def generate_network_alerts(
     part.  Returns the replaced part read back.
     """
     from ..context import new_run_dir
-    from ..sources.sinks import replace_partition
+    from ..sources.sinks import read_partition, replace_partition
 
     table = alerts_table or f"{new_run_dir(spark, 'alerts')}/alerts"
     alerts = network_alerts(spark, tables, now).withColumn("_computed_at", F.lit(now).cast("timestamp"))
     replace_partition(alerts, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE)
-    part = spark.read.schema(alerts.drop(ALERTS_TABLE_PARTITION).schema).parquet(
-        f"{table}/{ALERTS_TABLE_PARTITION}={A.ALERT_TYPE}"
-    )
-    return part.withColumn(ALERTS_TABLE_PARTITION, F.lit(A.ALERT_TYPE)).select(*A.ALERT_COLUMNS)
+    part = read_partition(spark, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE, alerts.drop(ALERTS_TABLE_PARTITION).schema)
+    return part.select(*A.ALERT_COLUMNS)
 
 
 def refresh_network_iocs(
@@ -184,11 +183,9 @@ def refresh_network_iocs(
         history = T.retain_raw_iocs(enriched.filter(F.col("fetch_timestamp") <= F.lit(t)), t)
         batch = T.batch_rows(T.latest_feed_batch(history).filter(F.col("fetch_timestamp") == F.lit(t)))
         nxt = T.expire_iocs(T.upsert_iocs(state, batch), t)
-        nxt.write.mode("overwrite").parquet(f"{run}/v={i}")
-        state = spark.read.parquet(f"{run}/v={i}")
+        state = spark.read.schema(nxt.schema).parquet(write_version(nxt, f"{run}/iocs"))
     final = T.expire_iocs(state, now)
-    final.write.mode("overwrite").parquet(f"{run}/final")
-    return spark.read.parquet(f"{run}/final").select(*T.IOC_COLUMNS)
+    return spark.read.schema(final.schema).parquet(write_version(final, f"{run}/final")).select(*T.IOC_COLUMNS)
 
 
 def ioc_funnel(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
@@ -427,8 +424,6 @@ def stream_flow_alerts(
 
     run = run_dir or new_run_dir(spark, "flow_alert_stream")
     iocs = indicator_table(spark, tables, now)
-    iocs.write.mode("overwrite").parquet(f"{run}/iocs")
-    iocs = spark.read.parquet(f"{run}/iocs")
     foreach_available(flow_stream(spark, tables), counter_handler(spark, f"{run}/counters", iocs, now),
                       f"{run}/checkpoints/flows")
     return read_counters(spark, f"{run}/counters")
@@ -445,7 +440,7 @@ def flow_alert_cycle(
     files delivers nothing.  Returns the alerts delivered by this cycle.
     """
     from ..context import new_run_dir
-    from ..sources.sinks import replace_partition
+    from ..sources.sinks import read_partition, replace_partition
     from ..streaming.delivery import forward_alerts as forward
     from .cloud import ingest_azure_flows, ingest_gcp_flows, ingest_vpc_flows
 
@@ -463,8 +458,8 @@ def flow_alert_cycle(
     )))
     table = f"{run}/alerts"
     replace_partition(alerts, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE)
-    current = spark.read.parquet(f"{table}/{ALERTS_TABLE_PARTITION}={A.ALERT_TYPE}").withColumn(
-        ALERTS_TABLE_PARTITION, F.lit(A.ALERT_TYPE)
+    current = read_partition(
+        spark, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE, alerts.drop(ALERTS_TABLE_PARTITION).schema
     )
     ledger_path = f"{run}/ledger"
     before = spark.read.parquet(ledger_path).select("batch_id").distinct() if _exists(spark, ledger_path) else None

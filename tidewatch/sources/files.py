@@ -68,16 +68,20 @@ def unwrap_records(files: DataFrame, field: str = "Records") -> DataFrame:
 def append_evolving(target: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler appending micro-batches whose columns may grow.
 
-    Each batch lands under its own ``batch_id`` folder (rewritten on a
-    replay); readers merge the schemas (:func:`read_evolving`).
+    Each batch lands once under its own ``batch=<id>`` folder (a replay of a
+    committed batch writes nothing); readers merge the schemas
+    (:func:`read_evolving`).
     """
+    from ..streaming.versions import write_batch_once
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        write_batch_once(batch, target, batch_id)
 
     return write
 
 
 def read_evolving(spark: SparkSession, target: str) -> DataFrame:
     """Read a table written by :func:`append_evolving`, later columns null in older batches."""
-    return spark.read.option("mergeSchema", "true").parquet(target).drop("batch_id")
+    from ..streaming.versions import batch_paths
+
+    return spark.read.option("mergeSchema", "true").parquet(*batch_paths(spark, target))

@@ -3,9 +3,8 @@
 Each micro-batch of newly ingested flows is matched against the indicators,
 reduced to one delta row per alert id (a flow counts once per alert id even
 when both of its sides match), and merged into the previous version of the
-counter table.  Version ``n`` is derived from version ``n - 1`` and written
-under its batch id, so a replayed batch rewrites the same version and no
-counter is added twice.
+counter table.  Version ``n`` is derived from the newest earlier version and
+written once under its batch id, so a replayed batch adds no counter twice.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts as A
+from .versions import batch_paths, write_batch_once
 
 COUNTER_COLUMNS = [
     "alert_id", "observable_value", "observable_id", "feed_name", "flow_count", "total_bytes",
@@ -70,43 +70,35 @@ def merge_counters(state: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest version number written under ``root/v=<n>``, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(path)
-        if st.getPath().getName().startswith("v=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        )
-    ]
-    return max(versions) if versions else None
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed counter versions under ``root``: batch id -> folder."""
+    return {int(p.split("/batch=")[1].split("/")[0]): p for p in batch_paths(spark, root)}
 
 
 def counter_handler(spark: SparkSession, root: str, iocs: DataFrame, now):
-    """foreachBatch handler that writes counter version ``batch_id`` from its predecessor."""
+    """foreachBatch handler that writes counter version ``batch_id`` from its predecessor.
+
+    A batch whose version already committed (a replay) writes nothing.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, root)
-        prev = None if prev is None else min(prev, batch_id - 1)
+        versions = committed_batches(spark, root)
+        if batch_id in versions:
+            return
+        earlier = [b for b in versions if b < batch_id]
         state = (
-            spark.read.schema(COUNTER_SCHEMA).parquet(f"{root}/v={prev}")
-            if prev is not None and prev >= 0
+            spark.read.schema(COUNTER_SCHEMA).parquet(versions[max(earlier)])
+            if earlier
             else spark.createDataFrame([], COUNTER_SCHEMA)
         )
-        merge_counters(state, alert_deltas(batch, iocs, now)).write.mode("overwrite").parquet(
-            f"{root}/v={batch_id}"
-        )
+        write_batch_once(merge_counters(state, alert_deltas(batch, iocs, now)), root, batch_id)
 
     return handle
 
 
 def read_counters(spark: SparkSession, root: str) -> DataFrame:
-    v = latest_version(spark, root)
-    if v is None:
+    """The newest committed counter version (empty before the first batch)."""
+    versions = committed_batches(spark, root)
+    if not versions:
         return spark.createDataFrame([], COUNTER_SCHEMA)
-    return spark.read.schema(COUNTER_SCHEMA).parquet(f"{root}/v={v}")
+    return spark.read.schema(COUNTER_SCHEMA).parquet(versions[max(versions)])

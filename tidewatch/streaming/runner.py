@@ -43,7 +43,7 @@ def foreach_available(
     """Hand each available micro-batch to ``handler(batch, batch_id)`` and wait.
 
     A batch is replayed with the same id after a failure, so handlers write
-    output named by ``batch_id`` and overwrite it on replay.
+    output named by ``batch_id`` once (see :mod:`tidewatch.streaming.versions`).
     """
     (
         stream.writeStream.foreachBatch(handler)
