@@ -113,7 +113,7 @@ changes AS (
 )
 """
 
-# Reference SQL (DuckDB, landed tables as views) for change counts by dimension.
+# Expected-result SQL (DuckDB, landed tables as views) for change counts by dimension.
 CHANGE_COUNTS_SQL = _CHANGES_CTE + """
 SELECT 'change_type' AS dimension, change_type AS value, count(*) AS changes FROM changes GROUP BY change_type
 UNION ALL
@@ -122,7 +122,7 @@ UNION ALL
 SELECT 'account', aws_account_id, count(*) FROM changes GROUP BY aws_account_id
 """
 
-# Reference SQL (DuckDB, landed tables as views) for the newest change per resource.
+# Expected-result SQL (DuckDB, landed tables as views) for the newest change per resource.
 LATEST_RESOURCE_STATE_SQL = _CHANGES_CTE + """
 SELECT aws_account_id, resource_type, resource_id, capture_time, change_type, config_state_id, configuration
 FROM changes

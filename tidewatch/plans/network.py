@@ -535,7 +535,7 @@ def source_freshness(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataF
     return out.select("source", "last_write", age.alias("age_minutes"), "recent_rows")
 
 
-# Reference SQL (DuckDB, landed tables as views) for source_freshness at the report time.
+# Expected-result SQL (DuckDB, landed tables as views) for source_freshness at the report time.
 SOURCE_FRESHNESS_SQL = """
 SELECT source, last_write,
        CAST(floor((epoch_us(TIMESTAMP '2025-07-01 00:00:00') - epoch_us(last_write)) / 60000000.0) AS BIGINT)
