@@ -1,9 +1,15 @@
+import os
 import re
-from collections import defaultdict
+from collections import Counter
 
 import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tidewatch.llm.byte_repeats import without_repeated_bytes
 from tidewatch.llm.passages import pieces
+from tidewatch.llm.suffixes import common_prefixes, suffix_array
 from tidewatch.llm.word_repeats import without_repeated_words
 
 
@@ -42,3 +48,29 @@ def test_equal_windows_share_an_anchor_across_very_long_texts():
         assert start[0] == 0 and (start[1:] == start[:-1] + count[:-1]).all() and start[-1] + count[-1] == len(tokens) - 49
         anchors.append(np.repeat(anchor, count)[at : at + 451])
     assert (anchors[0] == anchors[1]).all()
+
+
+@pytest.mark.parametrize("crowded", [1000, 1])
+def test_bytes_of_repeated_strings_go(spark, make_docs, corpus, crowded):
+    size = 40
+    texts = [(t or "").encode() for t in corpus]
+    count = Counter(t[i : i + size] for t in texts for i in range(len(t) - size + 1))
+    got = without_repeated_bytes(spark, make_docs(corpus), size=size, gram=8, shard_bytes=2000, crowded=crowded)
+    for r in got.collect():
+        t = texts[r.doc_id]
+        gone = {k for i in range(len(t) - size + 1) if count[t[i : i + size]] > 1 for k in range(i, i + size)}
+        assert bytes(r.kept) == bytes(b for k, b in enumerate(t) if k not in gone)
+        assert {k for s in r.spans for k in range(s.start, s.end)} == gone and r.n_bytes == len(t)
+        assert all(a.end < b.start for a, b in zip(r.spans, r.spans[1:]))
+    assert without_repeated_bytes(spark, make_docs(corpus).where("false")).count() == 0
+
+
+@given(st.binary(max_size=60) | st.lists(st.sampled_from([b"ab", b"abc", b"b", b"\xff"]), max_size=40).map(b"".join))
+@settings(max_examples=300, deadline=None)
+def test_suffix_array_and_common_prefixes(text):
+    letters = np.frombuffer(text, np.uint8)
+    order = suffix_array(letters)
+    assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    shared = common_prefixes(letters, order)
+    for a, b in zip(order, order[1:]):
+        assert shared[b] == len(os.path.commonprefix([text[a:], text[b:]]))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .storage import materialize
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+SPANS = "array<struct<start:long,end:long>>"
 INVERSE = pow(BASE, -1, 1 << 64)
 STEP = 1 << 20  # windows handled at once, so that a very long text needs no very long arrays
 _POSITION = np.uint64(STEP - 1)
@@ -111,6 +112,34 @@ def needed_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["key"]).select("key", "text").join(lists, "key").select("text", "wanted")
 
 
+def window_hashes(docs: DataFrame, wanted: DataFrame, tokens, size: int) -> DataFrame:
+    """``(piece, place, at, hash)`` for every window ``at`` of the pieces ``wanted``, as a written table."""
+
+    def hashed(batches):
+        for batch in batches:
+            rows = []
+            for text, pieces_here in zip(batch["text"], batch["wanted"]):
+                rolling = RollingHash(tokens(text.encode()))
+                for w in pieces_here:
+                    at = np.arange(w["start"], w["start"] + w["windows"])
+                    rows.append((w["piece"], w["place"], rolling.runs(at, at + size).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["piece", "place", "hashes"])
+
+    found = needed_texts(docs, wanted).mapInPandas(hashed, "piece long, place long, hashes array<long>")
+    return materialize(docs.sparkSession, found.select("piece", "place", F.posexplode("hashes").alias("at", "hash")), "window-hashes")
+
+
+def covered(starts, size: int) -> list[tuple[int, int]]:
+    """Maximal intervals covered by windows that start in any of the intervals ``starts`` (None: none)."""
+    spans: list[tuple[int, int]] = []
+    for a, b in sorted((int(s["start"]), int(s["end"]) + size - 1) for s in (starts if starts is not None else ())):
+        if spans and a <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], b))
+        else:
+            spans.append((a, b))
+    return spans
+
+
 def marked_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Every row of ``docs`` with the intervals ``starts`` that ``found(key, starts)`` has for it."""
     lists = found.where(F.size("starts") > 0).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))

@@ -8,12 +8,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .passages import RollingHash, find_pieces, marked_spans, needed_texts
+from .passages import SPANS, covered, find_pieces, marked_spans, window_hashes
 from .storage import corpus_table, materialize, text_key
 
-WORDS = "array<struct<start:long,end:long>>"
-
-
 def word_hashes(text: bytes) -> np.ndarray:
     """One hash for each run of anything but ASCII white space."""
     return np.fromiter(map(xxhash.xxh64_intdigest, text.split()), np.uint64)
@@ -36,18 +33,7 @@ def without_repeated_words(spark: SparkSession, docs: DataFrame, *, window: int
     variants = shared.groupBy("anchor", "piece").agg(F.min(F.struct("place", "key", "start", "windows")).alias("first")).select("anchor", "piece", "first.*")
     variants = materialize(spark, variants.join(variants.groupBy("anchor").agg((F.count("*") > 1).alias("mixed")), "anchor"), "word-pieces")
 
-    def hashed(batches):
-        for batch in batches:
-            rows = []
-            for text, wanted in zip(batch["text"], batch["wanted"]):
-                rolling = RollingHash(word_hashes(text.encode()))
-                for w in wanted:
-                    at = np.arange(w["start"], w["start"] + w["windows"])
-                    rows.append((w["piece"], w["place"], rolling.runs(at, at + window).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["piece", "place", "hashes"])
-
-    windows = needed_texts(docs, variants.where("mixed")).mapInPandas(hashed, "piece long, place long, hashes array<long>")
-    windows = materialize(spark, windows.select("piece", "place", F.posexplode("hashes").alias("at", "hash")), "word-windows")
+    windows = window_hashes(docs, variants.where("mixed"), word_hashes, window)
     earliest = windows.groupBy("hash").agg(F.min("place").alias("earliest"), F.count("*").alias("pieces")).where("pieces > 1")
     earlier = windows.join(earliest, "hash").where("earliest < place").groupBy("piece").agg(
         F.array_sort(F.collect_list(F.struct("at", "earliest"))).alias("earlier")
@@ -59,7 +45,7 @@ def without_repeated_words(spark: SparkSession, docs: DataFrame, *, window: int
         F.filter("earlier", lambda x: x["earliest"] < F.col("place")),
         lambda x: F.struct((F.col("start") + x["at"]).alias("start"), (F.col("start") + x["at"] + 1).alias("end")),
     )
-    found = own.select("key", F.when(F.col("least") < F.col("place"), whole.cast(WORDS)).otherwise(single.cast(WORDS)).alias("starts"))
+    found = own.select("key", F.when(F.col("least") < F.col("place"), whole.cast(SPANS)).otherwise(single.cast(SPANS)).alias("starts"))
     marked = marked_spans(docs, found)
 
     def cut(batches):
@@ -76,18 +62,7 @@ def without_repeated_words(spark: SparkSession, docs: DataFrame, *, window: int
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "spans", "kept"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return marked.mapInPandas(cut, f"doc_id {ids}, n_words long, n_removed long, spans {WORDS}, kept string")
-
-
-def covered(starts, window: int) -> list[tuple[int, int]]:
-    """Maximal intervals covered by windows that start in any of the intervals ``starts``."""
-    spans: list[tuple[int, int]] = []
-    for a, b in sorted((int(s["start"]), int(s["end"]) + window - 1) for s in (starts if starts is not None else ())):
-        if spans and a <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], b))
-        else:
-            spans.append((a, b))
-    return spans
+    return marked.mapInPandas(cut, f"doc_id {ids}, n_words long, n_removed long, spans {SPANS}, kept string")
 
 
 def documents_without_repeated_words(spark: SparkSession, tables: str) -> DataFrame:
