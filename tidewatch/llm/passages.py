@@ -101,7 +101,7 @@ def find_pieces(spark: SparkSession, docs: DataFrame, tokens, size: int, gram: i
     every = docs.where(F.octet_length("text") >= size).select("key", "place", "text").mapInPandas(
         cut, "key long, place long, start long, windows int, anchor long, piece long"
     )
-    every = materialize(spark, every, "pieces")
+    # the pieces are cut twice: that takes less than writing all of them, most of which occur once
     repeated = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     return materialize(spark, every.join(repeated, "anchor"), "shared-pieces")
 
