@@ -30,7 +30,7 @@ def repeated_starts(parts: list[bytes], size: int) -> list[np.ndarray]:
 
 
 def without_repeated_bytes(
-    spark: SparkSession, docs: DataFrame, *, size: int = 200, gram: int = 40, shard_bytes: int = 500_000, crowded: int = 1000
+    spark: SparkSession, docs: DataFrame, *, size: int = 200, gram: int = 40, shard_bytes: int = 500_000, crowded: int = 10_000
 ) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every row of ``docs(doc_id, text)``, texts taken as UTF-8.
 
