@@ -30,16 +30,19 @@ def template(text: Column) -> Column:
     stays one word, so template and ``words`` have equal positions.
     """
     text = F.regexp_replace(text, r"\p{N}+", NUMBER)
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{L}*", NAME)
-    text = F.regexp_replace(text, rf"(?<={NUMBER} ?)(?i:{'|'.join(UNITS)})(?!\p{{L}})", UNIT)
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;:] \p{Lu})\p{L}*", NAME)
+    text = F.regexp_replace(text, rf"{NUMBER}( ?)(?i:{'|'.join(UNITS)})(?!\p{{L}})", rf"{NUMBER}$1{UNIT}")
     return words(F.lower(text))
 
 
-def _windows(table: DataFrame, size: int) -> DataFrame:
-    """``table`` once for each window of ``size`` template words, with its position and hash."""
-    table = table.withColumn("template", template(F.col("text"))).where(F.size("template") >= size)
-    hashes = F.transform(F.sequence(F.lit(1), F.size("template") - size + 1), lambda i: F.xxhash64(F.slice("template", i, size)))
-    return table.select("*", F.posexplode(hashes).alias("at", "hash"))
+def _windows(table: DataFrame, size: int, *columns: str) -> DataFrame:
+    """``columns`` of ``table`` with the position and hash of each window of ``size`` template words.
+
+    A row's columns are repeated for each window, so texts had better not be among them.
+    """
+    table = table.withColumn("template", template(F.col("text")))
+    starts = F.when(F.size("template") >= size, F.sequence(F.lit(1), F.size("template") - size + 1))
+    return table.select(*columns, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("template", i, size)))).alias("at", "hash"))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, *, size: int = 8, coverage: float = 0.5) -> DataFrame:
@@ -57,22 +60,26 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     is_slot = lambda x: x.isin(NUMBER, NAME, UNIT)
     # an item's first word may be a name or just start a sentence, and either may stand inside a document's sentence
     inside = F.explode(F.array(F.col("text"), F.concat(F.lit(", "), "text"))).alias("text")
-    items = _windows(benchmark.select("item_id", inside).distinct(), size)
-    items = items.withColumn("pattern", F.slice("template", F.col("at") + 1, size)).where(F.size(F.filter("pattern", is_slot)) <= size // 2)
-    items = materialize(spark, items.select(
-        "item_id", "hash", "pattern", F.col("at").alias("item_at"), F.slice(words(F.col("text")), F.col("at") + 1, size).alias("item_words")
-    ).distinct(), "benchmark-windows")
-    small = items.count() <= BROADCAST_WINDOWS
-    texts = _windows(docs.select("doc_id", "text", text_key("doc_id", "text").alias("key")), size)
-    found = texts.join(F.broadcast(items) if small else items, "hash").select(
-        "key", "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-        F.filter(
-            F.arrays_zip("pattern", "item_words", F.slice(words(F.col("text")), F.col("at") + 1, size).alias("words")), lambda x: is_slot(x["pattern"])
-        ).alias("slots"),
-    )
+    items = _windows(benchmark.select("item_id", inside).distinct(), size, "item_id", "text", "template").select(
+        "item_id", "hash", F.col("at").alias("item_at"), F.slice("template", F.col("at") + 1, size).alias("pattern"),
+        F.slice(words(F.col("text")), F.col("at") + 1, size).alias("item_words"),
+    ).distinct()
+    items = items.withColumn("placeholders", F.size(F.filter("pattern", is_slot))).where(F.col("placeholders") <= size // 2)
+    items = materialize(spark, items, "benchmark-windows")
+    known = items.select("item_id", "item_at", "hash", "placeholders")
+    known = F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known
+    docs = docs.select("doc_id", "text", text_key("doc_id", "text").alias("key"))
+    found = _windows(docs, size, "key", "doc_id").join(known, "hash").withColumn("shift", F.col("at") - F.col("item_at"))
     found = materialize(spark, found, "benchmark-matches")
+
     alignment = ["key", "item_id", "shift"]
-    slots = found.select(*alignment, F.inline("slots")).distinct()
+    filled = found.where("placeholders > 0").groupBy("key").agg(F.collect_set(F.struct("item_id", "item_at", "hash", "shift", "at")).alias("places"))
+    filled = docs.select("key", words(F.col("text")).alias("words")).join(filled, "key").select("key", F.inline(F.transform(
+        "places", lambda x: F.struct(*(x[c].alias(c) for c in ("item_id", "item_at", "hash", "shift")), F.slice("words", x["at"] + 1, size).alias("words"))
+    )))
+    slots = filled.join(items, ["item_id", "item_at", "hash"]).select(
+        *alignment, F.inline(F.filter(F.arrays_zip("pattern", "item_words", "words"), lambda x: is_slot(x["pattern"])))
+    ).distinct()
     values = slots.groupBy(*alignment, "item_words").agg(F.count("*").alias("values"), F.min(F.col("item_words") == F.col("words")).alias("same"))
     values = values.groupBy(*alignment).agg(F.max("values").alias("values"), F.min("same").alias("same"))
     consistent = found.join(values, alignment, "left").where("coalesce(values, 1) = 1")
