@@ -77,3 +77,9 @@ def stream_table(spark: SparkSession, tables: str, name: str, schema) -> DataFra
 def _is_local_file(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     return "://" not in local and os.path.isfile(local)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; a storage fault is raised, not taken for absence."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -413,7 +413,7 @@ def normalize_gcp_audit(entries: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- findings
 
-_FINDING_SEVERITY_NAMES = {0: "Unknown", 2: "Low", 3: "Medium", 4: "High", 5: "Critical"}
+FINDING_SEVERITY_NAMES = {0: "Unknown", 2: "Low", 3: "Medium", 4: "High", 5: "Critical"}
 
 
 def normalize_guardduty(findings: DataFrame) -> DataFrame:
@@ -428,7 +428,7 @@ def normalize_guardduty(findings: DataFrame) -> DataFrame:
     )
     staged = findings.withColumn("severity_id", sev)
     name = F.when(F.col("severity_id") == 0, "Unknown")
-    for k, v in _FINDING_SEVERITY_NAMES.items():
+    for k, v in FINDING_SEVERITY_NAMES.items():
         if k:
             name = name.when(F.col("severity_id") == k, v)
     return staged.select(

@@ -176,7 +176,7 @@ def ssh_hops(processes: DataFrame) -> DataFrame:
     destination ``[user@]host``, split at its last ``@``.
     """
     rows = processes.filter(F.col("command_line").startswith("ssh "))
-    tokens = F.slice(F.split(F.trim(F.col("command_line")), r"\s+"), 2, 10_000)
+    tokens = F.expr("slice(split(trim(command_line), '\\\\s+'), 2, length(command_line))")
     init = F.struct(F.lit(False).alias("skip"), F.lit(None).cast("string").alias("dest"))
     flags = F.array(*[F.lit(f) for f in SSH_VALUE_FLAGS])
 

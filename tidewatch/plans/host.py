@@ -135,7 +135,8 @@ def run_bronze(spark: SparkSession, tables: str, name: str, run: str) -> DataFra
 def run_silver(spark: SparkSession, tables: str, table: str, run: str) -> DataFrame:
     """Stream each bronze source of silver ``table`` into it, then read the table back.
 
-    Each source has its own checkpoint.  Micro-batches are written sorted,
+    Newly landed host events first go to the bronze tables, so a run with an
+    earlier run's folder continues it.  Each source has its own checkpoint.  Micro-batches are written sorted,
     once, under a folder named by source and batch id, so a replayed batch
     that already committed is not written again.
     """
@@ -143,8 +144,7 @@ def run_silver(spark: SparkSession, tables: str, table: str, run: str) -> DataFr
     schema = None
     for src, derive in SILVER[table].items():
         bronze_path = f"{run}/bronze/{src}"
-        bronze = run_bronze(spark, tables, src, run) if not _exists(spark, bronze_path) else None
-        bronze_schema = (bronze if bronze is not None else spark.read.parquet(bronze_path)).schema
+        bronze_schema = run_bronze(spark, tables, src, run).schema
         stream = derive(spark.readStream.schema(bronze_schema).parquet(bronze_path))
         schema = stream.schema
 
@@ -158,13 +158,6 @@ def run_silver(spark: SparkSession, tables: str, table: str, run: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 # ----------------------------------------------------------------- queries
 
 

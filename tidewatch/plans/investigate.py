@@ -332,7 +332,7 @@ def investigation_graph(spark: SparkSession, tables: str, threshold: int = 30) -
     ev = scored.withColumn("_keep", (F.col("relevance_score") >= threshold) | F.col("identity_chain_id").isNotNull())
     event_nodes = ev.filter("_keep").select(
         "case_id", F.concat(F.lit("event:"), "event_id").alias("node_id"),
-        F.col("event_category").alias("node_type"), F.substring("detail", 1, 80).alias("label"),
+        F.col("event_category").alias("node_type"), F.col("detail").alias("label"),
         ev_weight.alias("weight"), F.col("identity_chain_id").isNotNull().alias("in_chain"),
     ).dropDuplicates(["case_id", "node_id"])
     summary = ev.filter(~F.col("_keep")).groupBy("case_id").agg(F.count(F.lit(1)).alias("_hidden")).select(
@@ -348,7 +348,10 @@ def investigation_graph(spark: SparkSession, tables: str, threshold: int = 30) -
         F.concat(F.lit("user:"), "trigger_user").alias("dst"), F.lit("session").alias("edge_type"))
     direct, textual = I.chain_edges(inv.silver("authentications"), inv.silver("processes"), inv.scope())
     m = chains.select("case_id", F.col("member").alias("src"))
-    e_chain = direct.join(m, ["case_id", "src"]).join(
+    named = textual.join(m, "case_id").filter(F.col("raw_lower").contains(F.lower(F.col("src")))).select(
+        "case_id", "src", F.col("user").alias("dst")
+    )
+    e_chain = direct.unionByName(named).join(m, ["case_id", "src"]).join(
         chains.select("case_id", F.col("member").alias("dst")), ["case_id", "dst"]
     ).filter(F.col("src") != F.col("dst")).select(
         "case_id", F.concat(F.lit("user:"), "src").alias("src"), F.concat(F.lit("user:"), "dst").alias("dst"),
@@ -442,11 +445,29 @@ def allowed_connections(spark: SparkSession, tables: str, limit: int = 200) -> D
     return _allowed(Investigation(spark, tables), limit)
 
 
-def _allowed(inv: Investigation, limit: int = 200) -> DataFrame:
-    g = case_flows(inv, True).groupBy("case_id", "cloud", "src_ip", "dst_ip", "dst_port").agg(
+def connection_groups(inv: Investigation) -> DataFrame:
+    """All allowed connections of each case host, one row per cloud, source, destination and port."""
+    return case_flows(inv, True).groupBy("case_id", "cloud", "src_ip", "dst_ip", "dst_port").agg(
         F.min("time").alias("first_time"), F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"),
         F.count(F.lit(1)).alias("flow_count"),
     )
+
+
+def with_remote_side(connections: DataFrame, host_addresses: DataFrame) -> DataFrame:
+    """``connections`` with ``inbound`` (they end at one of the case's ``host_addresses``) and ``remote_ip``."""
+    ends = host_addresses.select("case_id", F.col("ip").alias("dst_ip"), F.lit(True).alias("_in")).distinct()
+    inbound = F.coalesce(F.col("_in"), F.lit(False))
+    return connections.join(ends, ["case_id", "dst_ip"], "left").withColumns(
+        {"inbound": inbound, "remote_ip": F.when(inbound, F.col("src_ip")).otherwise(F.col("dst_ip"))}
+    ).drop("_in")
+
+
+def _host_addresses(inv: Investigation) -> DataFrame:
+    return inv.cases().filter(F.col("hostname").isNotNull()).join(inv.host_ips(), "hostname").select("case_id", "ip")
+
+
+def _allowed(inv: Investigation, limit: int = 200) -> DataFrame:
+    g = connection_groups(inv)
     w = Window.partitionBy("case_id", "cloud").orderBy("first_time", "src_ip", "dst_ip", "dst_port")
     return g.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= limit).drop("_rn")
 
@@ -498,20 +519,12 @@ def host_timeline(spark: SparkSession, tables: str) -> DataFrame:
             F.lit(None).cast("string").alias("remote_ip"), F.lit(None).cast("string").alias("port_label"),
         )
         rows = j if rows is None else rows.unionByName(j)
-    addrs = inv.cases().filter(F.col("hostname").isNotNull()).join(inv.host_ips(), "hostname").select(
-        "case_id", F.col("ip").alias("_host_ip")
-    )
-    allowed = _allowed(inv)
-    inbound = allowed.join(addrs, (allowed["case_id"] == addrs["case_id"]) & (allowed["dst_ip"] == addrs["_host_ip"]),
-                           "left_semi").withColumn("_in", F.lit(True))
-    allowed = allowed.join(inbound.select("case_id", "src_ip", "dst_ip", "dst_port", "cloud", "_in"),
-                           ["case_id", "cloud", "src_ip", "dst_ip", "dst_port"], "left")
-    inbound_flag = F.coalesce(F.col("_in"), F.lit(False))
+    allowed = with_remote_side(_allowed(inv), _host_addresses(inv))
     net = allowed.select(
         "case_id", F.col("first_time").alias("time"), F.lit("network").alias("event_category"),
         F.lit(None).cast("string").alias("user"),
-        F.when(inbound_flag, "inbound").otherwise("outbound").alias("direction"),
-        F.when(inbound_flag, F.col("src_ip")).otherwise(F.col("dst_ip")).alias("remote_ip"),
+        F.when(F.col("inbound"), "inbound").otherwise("outbound").alias("direction"),
+        "remote_ip",
         I.port_label(F.col("dst_port")).alias("port_label"),
     )
     denied = _denied(inv).select(
@@ -544,9 +557,9 @@ def host_graph(spark: SparkSession, tables: str) -> DataFrame:
     target_nodes = hops.select("case_id", F.concat(F.lit("ssh:"), "ssh_target").alias("node_id"),
                                F.lit("ssh_target").alias("node_type"), F.col("ssh_target").alias("label"),
                                F.lit(20).alias("weight"), F.lit(False).alias("in_chain")).distinct()
-    allowed = _allowed(inv)
-    remote = allowed.select("case_id", F.concat(F.lit("ip:"), "src_ip").alias("node_id"),
-                            F.lit("remote_ip").alias("node_type"), F.col("src_ip").alias("label"),
+    allowed = with_remote_side(connection_groups(inv), _host_addresses(inv))
+    remote = allowed.select("case_id", F.concat(F.lit("ip:"), "remote_ip").alias("node_id"),
+                            F.lit("remote_ip").alias("node_type"), F.col("remote_ip").alias("label"),
                             F.lit(15).alias("weight"), F.lit(False).alias("in_chain")).distinct()
     ports = allowed.select("case_id", F.concat(F.lit("port:"), F.col("dst_port").cast("string")).alias("node_id"),
                            F.lit("port").alias("node_type"), I.port_label(F.col("dst_port")).alias("label"),
@@ -564,12 +577,15 @@ def host_graph(spark: SparkSession, tables: str) -> DataFrame:
     e_ssh = hops.filter(F.col("user").isNotNull()).select(
         "case_id", F.concat(F.lit("user:"), "user", F.lit("@"), "hostname").alias("src"),
         F.concat(F.lit("ssh:"), "ssh_target").alias("dst"), F.lit("ssh").alias("edge_type")).distinct()
-    e_ip_port = allowed.select("case_id", F.concat(F.lit("ip:"), "src_ip").alias("src"),
-                               F.concat(F.lit("port:"), F.col("dst_port").cast("string")).alias("dst"),
-                               F.lit("connects").alias("edge_type")).distinct()
-    e_port_host = allowed.join(ch.select("case_id", "hostname").distinct(), "case_id").select(
-        "case_id", F.concat(F.lit("port:"), F.col("dst_port").cast("string")).alias("src"),
-        F.concat(F.lit("host:"), "hostname").alias("dst"), F.lit("inbound").alias("edge_type")).distinct()
+    # inbound connections lead from the address over the port to the host, outbound ones the other way
+    hosts = ch.select("case_id", F.concat(F.lit("host:"), "hostname").alias("host")).distinct()
+    ends = allowed.select("case_id", "inbound", F.concat(F.lit("ip:"), "remote_ip").alias("address"),
+                          F.concat(F.lit("port:"), F.col("dst_port").cast("string")).alias("port")).distinct()
+    towards = lambda a, b: [F.when(F.col("inbound"), F.col(x)).otherwise(F.col(y)).alias(n) for x, y, n in ((a, b, "src"), (b, a, "dst"))]
+    e_ip_port = ends.select("case_id", *towards("address", "port"), F.lit("connects").alias("edge_type")).distinct()
+    e_port_host = ends.join(hosts, "case_id").select(
+        "case_id", *towards("port", "host"), F.when(F.col("inbound"), "inbound").otherwise("outbound").alias("edge_type")
+    ).distinct()
     e_denied = denied.join(ch.select("case_id", "hostname").distinct(), "case_id").select(
         "case_id", F.col("node_id").alias("src"), F.concat(F.lit("host:"), "hostname").alias("dst"),
         F.lit("denied").alias("edge_type"))

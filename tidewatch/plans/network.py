@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..context import path_exists, read_table
 from ..operators import alerts as A
 from ..operators import cloud as N
 from ..operators import intel as T
@@ -462,7 +463,7 @@ def flow_alert_cycle(
         spark, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE, alerts.drop(ALERTS_TABLE_PARTITION).schema
     )
     ledger_path = f"{run}/ledger"
-    before = spark.read.parquet(ledger_path).select("batch_id").distinct() if _exists(spark, ledger_path) else None
+    before = spark.read.parquet(ledger_path).select("batch_id").distinct() if path_exists(spark, ledger_path) else None
     ledger = forward(current, ledger_path, f"{run}/outbox", now, publisher)
     if before is not None:
         ledger = ledger.join(before, "batch_id", "left_anti")
@@ -476,17 +477,16 @@ def flow_alert_cycle(
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+def delivery_health(
+    spark: SparkSession, tables: str, now=REPORT_TIME, ledger: DataFrame | None = None
+) -> DataFrame:
+    """Per alert type: latest delivery batch, last delivery, its age, totals, stalled after 60 minutes.
 
-def delivery_health(spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None) -> DataFrame:
-    """Per alert type: latest delivery batch, last delivery, its age, totals, stalled after 60 minutes."""
-    ledger = forward_alerts(spark, tables, now, run_dir=run_dir)
+    Reads the given delivery ledger, else the landed one, up to ``now``; nothing is delivered.
+    """
     n = F.lit(now).cast("timestamp")
-    g = ledger.groupBy("alert_type").agg(
+    ledger = read_table(spark, tables, "alert_ledger") if ledger is None else ledger
+    g = ledger.filter(F.col("forwarded_at") <= n).groupBy("alert_type").agg(
         F.max("batch_id").alias("latest_batch"),
         F.max("forwarded_at").alias("last_forwarded_at"),
         F.count(F.lit(1)).alias("delivered"),
@@ -496,14 +496,19 @@ def delivery_health(spark: SparkSession, tables: str, now=REPORT_TIME, run_dir:
                     "delivered", (age > 60).alias("stalled"))
 
 
-def recent_deliveries(spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None) -> DataFrame:
-    """Alerts delivered in the hour before ``now``, newest first, with alert details."""
-    ledger = forward_alerts(spark, tables, now, run_dir=run_dir)
+def recent_deliveries(
+    spark: SparkSession, tables: str, now=REPORT_TIME, ledger: DataFrame | None = None, alerts: DataFrame | None = None
+) -> DataFrame:
+    """Alerts delivered in the hour before ``now``, newest first, with alert details where the alert still exists.
+
+    Reads the given ledger and alerts, else the landed ones; nothing is delivered.
+    """
     n = F.lit(now).cast("timestamp")
+    ledger = read_table(spark, tables, "alert_ledger") if ledger is None else ledger
+    alerts = read_table(spark, tables, "stored_alerts") if alerts is None else alerts
     recent = ledger.filter((F.col("forwarded_at") > n - F.expr("INTERVAL 1 HOUR")) & (F.col("forwarded_at") <= n))
-    alerts = network_alerts(spark, tables, now)
-    one = A.pending_alerts(alerts, spark.createDataFrame([], "alert_id string"))
-    return recent.join(one.drop("alert_type"), "alert_id").select(
+    details = alerts.select("alert_id", "severity", "title", "instance_uid", "observable_value", "flow_count")
+    return recent.join(details, "alert_id", "left").select(
         "alert_id", "forwarded_at", "batch_id", "message_id", "severity", "title", "instance_uid",
         "observable_value", "flow_count",
     ).orderBy(F.desc("forwarded_at"), "alert_id")
