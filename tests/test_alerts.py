@@ -3,6 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidewatch.operators import alerts as A
+from tidewatch.plans.network import written_hits
 
 NOW = datetime(2025, 7, 1)
 FLOW_SCHEMA = (
@@ -99,3 +100,23 @@ def test_alert_path_has_no_python_or_cartesian(spark):
     iocs = spark.createDataFrame([ioc("a", "203.0.0.0/16", "203.0.0.0", 16)], IOC_SCHEMA)
     plan = A.network_alerts(flows, iocs, NOW)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_flows_are_not_shuffled_for_few_matching_addresses(spark):
+    flows = spark.createDataFrame([flow("10.0.0.1", "203.0.113.7", 443), flow("10.0.0.1", "192.0.2.1", 443)], FLOW_SCHEMA)
+    iocs = spark.createDataFrame([ioc("a", "203.0.0.0/16", "203.0.0.0", 16)], IOC_SCHEMA)
+    hits = written_hits(spark, flows, iocs, NOW)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert [(h.dst_ip, h.ioc_id) for h in hits.collect()] == [("203.0.113.7", "a")]
+
+
+def test_alerts_expire_with_their_indicator(spark):
+    alerts = spark.createDataFrame(
+        [("x", "ti_network", "Active", "gone"), ("x", "ti_network", "Active", "gone"), ("y", "ti_network", "Active", "a"),
+         ("z", "ti_network", "Resolved", "gone"), ("w", "other", "Active", "gone")],
+        "alert_id string, alert_type string, status string, observable_id string",
+    )
+    iocs = spark.createDataFrame([ioc("a", "203.0.0.0/16", "203.0.0.0", 16)], IOC_SCHEMA)
+    got = {(r.alert_id, r.status, r.would_expire) for r in A.expire_alerts(alerts, iocs).collect()}
+    assert got == {("x", "Expired", 1), ("y", "Active", 1), ("z", "Resolved", 1), ("w", "Active", 1)}

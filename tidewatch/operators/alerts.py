@@ -56,21 +56,12 @@ def recent_flows(flows: DataFrame, now, lookback_days: int = 30) -> DataFrame:
 
 
 def flow_endpoints(flows: DataFrame) -> DataFrame:
-    """Each flow twice, once per side, with that side's parsed address (``_ver, _hi, _lo``).
-
-    Rows whose address is null or not valid are dropped: they never match.
-    """
+    """Each flow twice, once per side (``matched_direction``), with that side's address as ``_ip``."""
     sides = F.array(
-        F.struct(F.lit("src").alias("side"), F.col("src_ip").alias("ip")),
-        F.struct(F.lit("dst").alias("side"), F.col("dst_ip").alias("ip")),
+        F.struct(F.lit("src").alias("matched_direction"), F.col("src_ip").alias("_ip")),
+        F.struct(F.lit("dst").alias("matched_direction"), F.col("dst_ip").alias("_ip")),
     )
-    ends = flows.select("*", F.explode(sides).alias("_end")).select(
-        "*", F.col("_end.side").alias("matched_direction"), F.col("_end.ip").alias("_ip")
-    ).drop("_end")
-    ends = ip.with_address(ends.filter(F.col("_ip").isNotNull()), "_ip", "_a")
-    return ends.filter(F.col("_a_ver").isNotNull()).withColumnsRenamed(
-        {"_a_ver": "_ver", "_a_hi": "_hi", "_a_lo": "_lo"}
-    ).drop("_ip")
+    return flows.select("*", F.inline(sides)).filter(F.col("_ip").isNotNull())
 
 
 def _indicator_keys(iocs: DataFrame, now, kinds: tuple[str, ...]) -> DataFrame:
@@ -92,6 +83,39 @@ def prefix_lengths(keys: DataFrame) -> DataFrame:
     return keys.select("_ver", "prefix_length").distinct()
 
 
+def matching_addresses(
+    flat_flows: DataFrame, iocs: DataFrame, now, kinds: tuple[str, ...] = ("exact", "cidr")
+) -> DataFrame:
+    """Addresses (``_ip``, as the flows write them) that an active indicator equals or contains, with the indicator.
+
+    Each distinct address is parsed once, masked to each indicator prefix length
+    and equi-joined to the indicators.  Null and unparsable addresses never match.
+    """
+    keys = _indicator_keys(iocs, now, kinds)
+    addresses = ip.with_address(flow_endpoints(flat_flows).select("_ip").distinct(), "_ip", "_a")
+    probes = addresses.withColumnRenamed("_a_ver", "_ver").join(F.broadcast(prefix_lengths(keys)), "_ver")
+    ver, pre = F.col("_ver"), F.col("prefix_length")
+    probes = probes.select(
+        "_ip", "_ver", "prefix_length",
+        ip.mask_hi(ver, F.col("_a_hi"), pre).alias("_net_hi"),
+        ip.mask_lo(ver, F.col("_a_lo"), pre).alias("_net_lo"),
+    )
+    network = ["_ver", "prefix_length", "_net_hi", "_net_lo"]
+    return probes.join(keys, network).drop(*network)
+
+
+def hits_at(flat_flows: DataFrame, matching: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per (flow, side, indicator) for flows with an address in ``matching`` (see :func:`matching_addresses`).
+
+    The indicator's port, when set, must equal the flow's destination port on
+    either side.  Few addresses match: when ``matching`` is a written table,
+    Spark knows its size, and broadcasts it instead of shuffling the flows.
+    """
+    port_ok = F.col("dest_port").isNull() | (F.col("dst_port") == F.col("dest_port"))
+    joined = flow_endpoints(flat_flows).join(matching, "_ip")
+    return joined.filter(F.coalesce(port_ok, F.lit(False))).select(*HIT_COLUMNS, *IOC_CONTEXT, *(carry or []))
+
+
 def match_iocs(
     flat_flows: DataFrame,
     iocs: DataFrame,
@@ -101,29 +125,9 @@ def match_iocs(
 ) -> DataFrame:
     """Flow sides equal to an active single-address indicator or inside an active range.
 
-    One row per (flow, side, indicator); every containing range matches, not
-    only the longest.  The indicator's port, when set, must equal the flow's
-    destination port on either side.  Null or unparsable addresses never
-    match.  Distinct flow addresses are masked to each indicator prefix
-    length and equi-joined to the indicators; the (small) set of matching
-    addresses is then joined back to the flows.
+    One row per (flow, side, indicator); every containing range matches, not only the longest.
     """
-    ends = flow_endpoints(flat_flows)
-    keys = _indicator_keys(iocs, now, kinds)
-    addresses = ends.select("_ver", "_hi", "_lo").distinct()
-    probes = addresses.join(F.broadcast(prefix_lengths(keys)), "_ver")
-    ver, pre = F.col("_ver"), F.col("prefix_length")
-    probes = probes.select(
-        "_ver", "_hi", "_lo", "prefix_length",
-        ip.mask_hi(ver, F.col("_hi"), pre).alias("_net_hi"),
-        ip.mask_lo(ver, F.col("_lo"), pre).alias("_net_lo"),
-    )
-    contained = probes.join(keys, ["_ver", "prefix_length", "_net_hi", "_net_lo"], "inner").drop(
-        "prefix_length", "_net_hi", "_net_lo"
-    )
-    joined = ends.join(contained, ["_ver", "_hi", "_lo"], "inner")
-    port_ok = F.col("dest_port").isNull() | (F.col("dst_port") == F.col("dest_port"))
-    return joined.filter(F.coalesce(port_ok, F.lit(False))).select(*HIT_COLUMNS, *IOC_CONTEXT, *(carry or []))
+    return hits_at(flat_flows, matching_addresses(flat_flows, iocs, now, kinds), carry)
 
 
 def match_exact_iocs(flat_flows: DataFrame, iocs: DataFrame, now, carry: list[str] | None = None) -> DataFrame:
@@ -264,9 +268,9 @@ def expire_alerts(alerts: DataFrame, iocs: DataFrame) -> DataFrame:
         (F.col("alert_type") == ALERT_TYPE) & (F.col("status") == "Active") & F.col("_known").isNull()
     )
     j = j.withColumn("_expiring", F.coalesce(expiring, F.lit(False)))
-    would_expire = j.filter("_expiring").agg(F.countDistinct("alert_id")).first()[0]
+    would_expire = j.filter("_expiring").agg(F.countDistinct("alert_id")).scalar()
     out = j.withColumn("status", F.when(F.col("_expiring"), F.lit("Expired")).otherwise(F.col("status")))
-    return out.drop("_known", "_expiring").withColumn("would_expire", F.lit(would_expire).cast("long"))
+    return out.drop("_known", "_expiring").withColumn("would_expire", would_expire.cast("long"))
 
 
 def apply_dispositions(alerts: DataFrame, decisions: DataFrame) -> DataFrame:

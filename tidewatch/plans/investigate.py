@@ -1,7 +1,8 @@
 """Investigation jobs: every case of the ``cases`` table answered in one job per view.
 
-Host tables are computed once per job and written (``materialize``), because
-each view reads them several times.
+Flows and host events are cut down to the cases' hosts and windows as they are
+read; only these slices are written (``materialize``) for views that read them
+several times.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from ..operators import host_events as E
 from ..operators import investigate as I
 from ..operators import inventory as C
 from .common import landed, materialize
-from .host import silver_tables
+from .host import list_hosts, silver_tables
 from .inventory import changes as config_changes
 from .inventory import inventory
 from .network import union_flows
@@ -37,13 +38,11 @@ class Investigation:
 
     def silver(self, name: str) -> DataFrame:
         if self._silver is None:
-            self._silver = {}
-            for k, df in silver_tables(self.spark, self.tables).items():
-                self._silver[k] = df
-        key = f"silver_{name}"
-        if key not in self._cache:
-            self._cache[key] = materialize(self.spark, self._silver[name], key)
-        return self._cache[key]
+            self._silver = silver_tables(self.spark, self.tables)
+        return self._silver[name]
+
+    def hosts(self) -> DataFrame:
+        return self._memo("hosts", lambda: list_hosts(self.spark, self.tables))
 
     def cases(self) -> DataFrame:
         return landed(self.spark, self.tables, "cases")
@@ -75,7 +74,8 @@ class Investigation:
         return self._memo("inventory", lambda: inventory(self.spark, self.tables))
 
     def flows(self) -> DataFrame:
-        return self._memo("flows", lambda: union_flows(self.spark, self.tables))
+        """The flows of each case host in the case's window."""
+        return self._memo("flows", lambda: case_flows(self))
 
 
 # ------------------------------------------------------------ chains
@@ -381,7 +381,7 @@ def resolve_ips(inv: Investigation) -> DataFrame:
     compared with every instance.
     """
     spark = inv.spark
-    hosts = E.list_hosts(*[inv.silver(t) for t in ("authentications", "processes", "account_changes", "system_events")])
+    hosts = inv.hosts()
     raw = landed(spark, inv.tables, "host_logs").filter(F.col("cloud").isNotNull())
     counts = raw.groupBy(F.col("host").alias("hostname"), "cloud").agg(F.count(F.lit(1)).alias("_n"))
     cloud = counts.groupBy("hostname").agg(F.max_by("cloud", F.struct("_n", F.col("cloud"))).alias("cloud"))
@@ -405,7 +405,7 @@ def resolve_ips(inv: Investigation) -> DataFrame:
         matched = part if matched is None else matched.unionByName(part)
     matched = matched.filter(F.col("ip").isNotNull() & (F.col("ip") != "")).distinct()
     by_inventory = matched.withColumn("method", F.lit("inventory"))
-    pool = inv.flows().filter(
+    pool = union_flows(spark, inv.tables).filter(
         F.col("cloud").isin("azure", "gcp") & F.col("src_ip").startswith("10.") & ~F.col("src_ip").endswith(".1")
     ).groupBy("cloud").agg(F.min("src_ip").alias("_low"), F.max("src_ip").alias("_high"))
     unmatched = hosts.join(matched.select("hostname").distinct(), "hostname", "left_anti").filter(
@@ -424,20 +424,19 @@ def resolve_host_ips(spark: SparkSession, tables: str) -> DataFrame:
     return Investigation(spark, tables).host_ips()
 
 
-def case_flows(inv: Investigation, allowed: bool) -> DataFrame:
+def case_flows(inv: Investigation) -> DataFrame:
     """Flows touching each case host's addresses in the window, each flow once per case."""
     cases = inv.cases().filter(F.col("hostname").isNotNull())
     addrs = cases.join(inv.host_ips(), "hostname").select("case_id", "ip", "window_start", "window_end")
-    flows = inv.flows().filter(
-        F.coalesce(F.col("action") == "Allowed", F.lit(False)) == F.lit(allowed)
-    ).withColumn("_flow", F.monotonically_increasing_id())
-    if allowed:
-        flows = flows.filter(F.col("dst_port").isin(22, 3389, 443, 80))
-    ends = flows.select("*", F.explode(F.array("src_ip", "dst_ip")).alias("_end"))
-    j = ends.join(addrs, ends["_end"] == addrs["ip"]).filter(
+    flows = union_flows(inv.spark, inv.tables).select(
+        "cloud", "time", "src_ip", "dst_ip", "dst_port", "action", "bytes", "packets",
+        F.monotonically_increasing_id().alias("_flow"),
+    )
+    ends = flows.select("*", F.explode(F.array("src_ip", "dst_ip")).alias("ip"))
+    j = ends.join(addrs, "ip").filter(
         (F.col("time") >= F.col("window_start")) & (F.col("time") <= F.col("window_end"))
     )
-    return j.dropDuplicates(["case_id", "_flow"]).drop("_end", "ip", "_flow")
+    return j.dropDuplicates(["case_id", "_flow"]).drop("ip", "_flow", "window_start", "window_end")
 
 
 def allowed_connections(spark: SparkSession, tables: str, limit: int = 200) -> DataFrame:
@@ -447,7 +446,8 @@ def allowed_connections(spark: SparkSession, tables: str, limit: int = 200) -> D
 
 def connection_groups(inv: Investigation) -> DataFrame:
     """All allowed connections of each case host, one row per cloud, source, destination and port."""
-    return case_flows(inv, True).groupBy("case_id", "cloud", "src_ip", "dst_ip", "dst_port").agg(
+    allowed = inv.flows().filter((F.col("action") == "Allowed") & F.col("dst_port").isin(22, 3389, 443, 80))
+    return allowed.groupBy("case_id", "cloud", "src_ip", "dst_ip", "dst_port").agg(
         F.min("time").alias("first_time"), F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"),
         F.count(F.lit(1)).alias("flow_count"),
     )
@@ -478,7 +478,8 @@ def denied_connections(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _denied(inv: Investigation) -> DataFrame:
-    return case_flows(inv, False).groupBy("case_id", "cloud", "dst_port").agg(
+    denied = inv.flows().filter(~F.coalesce(F.col("action") == "Allowed", F.lit(False)))
+    return denied.groupBy("case_id", "cloud", "dst_port").agg(
         F.min("time").alias("first_time"), F.count(F.lit(1)).alias("flow_count"),
         F.countDistinct("src_ip").alias("distinct_sources"), F.countDistinct("dst_ip").alias("distinct_destinations"),
         F.sum("bytes").alias("bytes"),
@@ -494,7 +495,7 @@ def case_hosts(inv: Investigation) -> DataFrame:
     cases = inv.cases().filter(F.col("hostname").isNotNull()).select(
         "case_id", F.col("hostname").alias("_pattern"), "window_start", "window_end"
     )
-    names = E.list_hosts(*[inv.silver(t) for t in ("authentications", "processes", "account_changes", "system_events")])
+    names = inv.hosts()
     is_pattern = F.col("_pattern").contains("%") | F.col("_pattern").contains("_")
     exact = cases.filter(~is_pattern).withColumn("hostname", F.col("_pattern"))
     patterned = cases.filter(is_pattern).join(names, F.expr("hostname like _pattern"))

@@ -104,19 +104,25 @@ def indicator_table(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFr
 # ---------------------------------------------------------------- matches
 
 
+def written_hits(spark: SparkSession, flows: DataFrame, iocs: DataFrame, now, kinds=("exact", "cidr")) -> DataFrame:
+    """Hits among ``flows``; the matching addresses are written first, so that their true size is known."""
+    matching = materialize(spark, A.matching_addresses(flows, iocs, now, kinds), "matching_addresses")
+    return A.hits_at(flows, matching)
+
+
 def match_exact_iocs(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
-    flows = recent_flows(spark, tables, now)
-    return A.match_exact_iocs(flows, indicator_table(spark, tables, now), now).select(*A.HIT_COLUMNS)
+    flows, iocs = recent_flows(spark, tables, now), indicator_table(spark, tables, now)
+    return written_hits(spark, flows, iocs, now, ("exact",)).select(*A.HIT_COLUMNS)
 
 
 def match_cidr_iocs(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
-    flows = recent_flows(spark, tables, now)
-    return A.match_cidr_iocs(flows, indicator_table(spark, tables, now), now).select(*A.HIT_COLUMNS)
+    flows, iocs = recent_flows(spark, tables, now), indicator_table(spark, tables, now)
+    return written_hits(spark, flows, iocs, now, ("cidr",)).select(*A.HIT_COLUMNS)
 
 
 def hits(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
     """Exact and range hits with indicator context."""
-    return A.match_iocs(recent_flows(spark, tables, now), indicator_table(spark, tables, now), now)
+    return written_hits(spark, recent_flows(spark, tables, now), indicator_table(spark, tables, now), now)
 
 
 def network_alerts(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
@@ -454,8 +460,8 @@ def flow_alert_cycle(
         return spark.read.parquet(f"{run}/{cloud}/table")
 
     flows = N.union_flows(stored("aws"), stored("azure"), stored("gcp"))
-    alerts = A.build_alerts(A.aggregate_hits(A.match_iocs(
-        A.recent_flows(flows, now), indicator_table(spark, tables, now), now
+    alerts = A.build_alerts(A.aggregate_hits(written_hits(
+        spark, A.recent_flows(flows, now), indicator_table(spark, tables, now), now
     )))
     table = f"{run}/alerts"
     replace_partition(alerts, table, ALERTS_TABLE_PARTITION, A.ALERT_TYPE)

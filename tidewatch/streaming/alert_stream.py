@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts as A
+from ..plans.common import materialize
 from .versions import batch_paths, write_batch_once
 
 COUNTER_COLUMNS = [
@@ -28,8 +29,9 @@ COUNTER_SCHEMA = (
 
 def alert_deltas(flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
     """Per alert id: flows (each counted once), byte and packet sums, first and last time."""
+    matching = materialize(flows.sparkSession, A.matching_addresses(flows, iocs, now), "matching_addresses")
     tagged = flows.withColumn("_flow", F.monotonically_increasing_id())
-    hits = A.alert_key(A.match_iocs(tagged, iocs, now, carry=["_flow"]))
+    hits = A.alert_key(A.hits_at(tagged, matching, carry=["_flow"]))
     once = hits.dropDuplicates(["alert_id", "_flow"])
     return once.groupBy("alert_id", "ioc_value", "ioc_id", "feed_name").agg(
         F.count(F.lit(1)).alias("flow_count"),
