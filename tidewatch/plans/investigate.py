@@ -599,7 +599,7 @@ def ssh_hops(spark: SparkSession, tables: str) -> DataFrame:
     return I.ssh_hops(Investigation(spark, tables).silver("processes"))
 
 
-def _sessions(inv: Investigation) -> DataFrame:
+def session_rows(inv: Investigation) -> DataFrame:
     spark = inv.spark
     cases = inv.cases().filter(F.col("hostname").isNotNull()).select(
         "case_id", F.col("hostname").alias("case_host"), "window_start", "window_end"
@@ -651,7 +651,7 @@ def _sessions(inv: Investigation) -> DataFrame:
 
 def ssh_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Per case: for each SSH target, the login found for the hop and the commands of that session."""
-    return _sessions(Investigation(spark, tables))
+    return session_rows(Investigation(spark, tables))
 
 
 def command_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -661,7 +661,7 @@ def command_index(spark: SparkSession, tables: str) -> DataFrame:
         "case_id", F.concat(F.lit("user:"), F.coalesce("user", F.lit("")), F.lit("@"), "hostname").alias("index_key"),
         "time", F.col("detail").alias("command_line"),
     )
-    s = _sessions(inv).select(
+    s = session_rows(inv).select(
         "case_id", F.concat(F.lit("ssh_target:"), "ssh_target").alias("index_key"), "time", "command_line"
     )
     rows = t.unionByName(s)
