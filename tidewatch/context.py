@@ -83,3 +83,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists; a storage fault is raised, not taken for absence."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes stored under ``paths``."""
+    total = 0
+    for path in paths:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        total += fs.getContentSummary(target).getLength()
+    return total

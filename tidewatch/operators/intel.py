@@ -200,17 +200,22 @@ def with_network_key(iocs: DataFrame) -> DataFrame:
     return staged.withColumnsRenamed({"_addr_ver": "_ver", "_addr_hi": "_hi", "_addr_lo": "_lo"})
 
 
+def overlaps_reserved(ver: Column, hi: Column, lo: Column, prefix: Column) -> Column:
+    """Whether a range overlaps reserved address space."""
+    hit = F.lit(False)
+    for block in RESERVED_BLOCKS:
+        hit = hit | ip.overlaps(ver, hi, lo, prefix, block)
+    return F.coalesce(hit, F.lit(False))
+
+
 def drop_reserved_iocs(iocs: DataFrame) -> DataFrame:
     """Remove indicators whose range overlaps reserved address space.
 
     Overlap means either range contains the other, so a supernet of a
     reserved block (``8.0.0.0/6``) goes as well as an address inside one.
     """
-    staged = with_network_key(iocs)
-    hit = F.lit(False)
-    for block in RESERVED_BLOCKS:
-        hit = hit | ip.overlaps(F.col("_ver"), F.col("_hi"), F.col("_lo"), F.col("prefix_length"), block)
-    return staged.filter(~F.coalesce(hit, F.lit(False))).drop("_ver", "_hi", "_lo")
+    reserved = overlaps_reserved(F.col("_ver"), F.col("_hi"), F.col("_lo"), F.col("prefix_length"))
+    return with_network_key(iocs).filter(~reserved).drop("_ver", "_hi", "_lo")
 
 
 # -------------------------------------------------------------- enrichment

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.order import with_previous
 from ..functions.time import iso_ts
 
 INSTANCE = "AWS::EC2::Instance"
@@ -97,6 +98,50 @@ def latest_resource_state(changes: DataFrame) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in rest])
 
 
+def _fields(configuration: Column) -> Column:
+    """Top-level fields as a map to JSON text with sorted keys; nulls are left out.
+
+    A string that holds a JSON object counts as that object.
+    """
+
+    def text(_: Column, value: Column) -> Column:
+        inner = F.try_variant_get(value, "$", "string")
+        as_object = F.when(F.ltrim(inner).startswith("{"), F.try_parse_json(inner))
+        return F.to_json(F.coalesce(as_object, value))
+
+    fields = F.try_variant_get(F.try_parse_json(configuration), "$", "map<string,variant>")
+    present = F.map_filter(fields, lambda _, value: value.isNotNull() & ~F.is_variant_null(value))
+    return F.coalesce(F.transform_values(present, text), F.create_map().cast("map<string,string>"))
+
+
+def config_field_changes(changes: DataFrame) -> DataFrame:
+    """Fields of ``configuration`` that differ between successive states of a resource.
+
+    States follow each other by capture time, then state id; one delivered
+    again counts once.  The first state of a resource has nothing to differ from.
+    """
+    resource = ["aws_account_id", "resource_type", "resource_id"]
+    states = changes.groupBy(*resource, "capture_time", "config_state_id").agg(
+        F.max("configuration").alias("configuration")
+    )
+    compared = with_previous(
+        states, resource,
+        F.struct("capture_time", F.col("config_state_id").try_cast("long"), "config_state_id"),
+        F.date_trunc("day", F.col("capture_time")), F.struct("configuration"), "before",
+    ).filter(F.col("before").isNotNull() & ~F.col("configuration").eqNullSafe(F.col("before.configuration")))
+    fields = compared.select(
+        *resource, "capture_time", "config_state_id",
+        _fields(F.col("before.configuration")).alias("_old"), _fields(F.col("configuration")).alias("_new"),
+    )
+    names = F.array_union(F.map_keys("_old"), F.map_keys("_new"))
+    old, new = F.col("_old")[F.col("field")], F.col("_new")[F.col("field")]
+    return fields.withColumn("field", F.explode(names)).filter(~old.eqNullSafe(new)).select(
+        *resource, "capture_time", "config_state_id", "field",
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
+        old.alias("old_value"), new.alias("new_value"),
+    )
+
+
 def _nested(text: Column, field: str) -> Column:
     """``field`` of a nested object given as JSON text (object or escaped string alike)."""
     return F.get_json_object(text, f"$.{field}")

@@ -10,13 +10,15 @@ it is written so lookups by time and host skip files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..context import new_run_dir
+from ..context import new_run_dir, stored_bytes
 from ..operators import host as H
 from ..operators import host_events as E
+from ..sources.sinks import write_clustered
 from ..streaming.runner import append_available, foreach_available, read_sink
 from ..streaming.versions import batch_paths, write_batch_once
 from .common import landed, landed_stream
@@ -132,6 +134,11 @@ def run_bronze(spark: SparkSession, tables: str, name: str, run: str) -> DataFra
     return read_sink(spark, path, stream.schema)
 
 
+def batch_paths_of(spark: SparkSession, run: str, table: str) -> list[str]:
+    """Folders of the committed micro-batches of silver ``table``."""
+    return [p for src in SILVER[table] for p in batch_paths(spark, f"{run}/silver/{table}/{src}")]
+
+
 def run_silver(spark: SparkSession, tables: str, table: str, run: str) -> DataFrame:
     """Stream each bronze source of silver ``table`` into it, then read the table back.
 
@@ -152,7 +159,7 @@ def run_silver(spark: SparkSession, tables: str, table: str, run: str) -> DataFr
             write_batch_once(batch.sortWithinPartitions(*SILVER_SORT[table]), f"{path}/{src}", batch_id)
 
         foreach_available(stream, write, f"{run}/checkpoints/silver_{table}_{src}")
-    paths = [p for src in SILVER[table] for p in batch_paths(spark, f"{path}/{src}")]
+    paths = batch_paths_of(spark, run, table)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
@@ -267,6 +274,56 @@ silver_system_events = _silver_query("system_events")
 silver_system_events.__doc__ = "Maintain the system-events table from syslog, Windows channels and auditd."
 
 
+CLUSTERED_FILE_BYTES = 128 << 20
+
+# Stored names of the host tables by meaning.
+CLUSTERED_NAMES = {
+    "authentications": "host_authentications",
+    "processes": "host_process_executions",
+    "account_changes": "host_account_changes",
+    "system_events": "host_system_events",
+}
+
+# What the tables are clustered by within each hour, where more than the host name helps.
+CLUSTERED_BY = {
+    "host_authentications": ["hostname", "source_ip"],
+    "host_windows_events": ["hostname", "class_uid"],
+}
+
+
+def clustered_host_tables(spark: SparkSession, tables: str, run: str) -> dict[str, DataFrame]:
+    """Bring the nine host tables under ``run`` up to date and rewrite each by hour and host.
+
+    Small files are merged into ones of about 128 MB.  A rewrite is a new
+    version beside the old one, so a failed run loses nothing.
+    """
+    current = {name: run_silver(spark, tables, table, run) for table, name in CLUSTERED_NAMES.items()}
+    current |= {name: run_bronze(spark, tables, name, run) for name in BRONZE}
+    stored = {name: batch_paths_of(spark, run, table) for table, name in CLUSTERED_NAMES.items()}
+    stored |= {name: [f"{run}/bronze/{name}"] for name in BRONZE}
+    out = {}
+    for name, rows in current.items():
+        files = 1 + stored_bytes(spark, stored[name]) // CLUSTERED_FILE_BYTES
+        hourly = rows.withColumn("hour", F.date_trunc("hour", F.col("time")))
+        keys = ["hour", *CLUSTERED_BY.get(name, ["hostname"]), "time"]
+        path = write_clustered(hourly, f"{run}/clustered/{name}", keys, files)
+        out[name] = spark.read.schema(hourly.schema).parquet(path).drop("hour")
+    return out
+
+
+def compact_host_tables(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
+    """Rewrite the host tables clustered by time and host; rows, time span and hosts of each."""
+    run = run_dir or new_run_dir(spark, "compact_host_tables")
+    summaries = [
+        rows.agg(
+            F.count(F.lit(1)).alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+            F.countDistinct("hostname").alias("hosts"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in clustered_host_tables(spark, tables, run).items()
+    ]
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def list_hosts(spark: SparkSession, tables: str) -> DataFrame:
     """Sorted distinct hostnames of the four host tables."""
     return E.list_hosts(*silver_tables(spark, tables).values())

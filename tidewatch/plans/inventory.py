@@ -55,6 +55,11 @@ def latest_resource_state(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def config_field_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Which configuration fields changed between successive states of each resource."""
+    return C.config_field_changes(changes(spark, tables))
+
+
 def instance_attributes(spark: SparkSession, tables: str) -> DataFrame:
     return C.instance_attributes(latest_state(spark, tables))
 

@@ -65,6 +65,21 @@ def unwrap_records(files: DataFrame, field: str = "Records") -> DataFrame:
     return files.select(*keep, F.explode(field).alias("_r")).select(*keep, "_r.*")
 
 
+def ingest_audit_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Stream exported audit records of any shape as ``record`` (variant) with provenance.
+
+    A line holds one record, or an object whose ``Records`` or ``records``
+    array has them; both give one row per record with all of its fields, new
+    ones included.  Blank lines give no rows, and a line that is no JSON gives
+    one row with a null record.
+    """
+    lines = with_provenance(spark.readStream.option("recursiveFileLookup", "true").text(path))
+    whole = lines.filter(F.trim("value") != "").withColumn("_whole", F.try_parse_json("value"))
+    wrapped = [F.try_variant_get("_whole", f"$.{field}", "array<variant>") for field in ("Records", "records")]
+    records = F.coalesce(*wrapped, F.array("_whole"))
+    return whole.select("_source_file", "_ingested_at", F.explode(records).alias("record"))
+
+
 def append_evolving(target: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler appending micro-batches whose columns may grow.
 
