@@ -7,7 +7,7 @@ import pytest
 
 from tidewatch.operators import host_events as E
 from tidewatch.operators import investigate as I
-from tidewatch.plans import cloud, host, network
+from tidewatch.plans import cloud, host, inventory, network
 from tidewatch.plans.investigate import with_remote_side
 
 NOW = "2025-07-01 00:00:00"
@@ -26,6 +26,34 @@ def test_second_delivery_is_added(spark, tables, scratch, table):
         assert ids(got) == ids(want) and ids(want)
 
 
+def test_inventory_follows_new_deliveries(spark, tables, scratch):
+    rows = spark.read.parquet(f"{tables}/config_deliveries.parquet")
+    middle = rows.selectExpr("percentile_approx(landed_at, 0.5)").first()[0]
+    newest = lambda df: sorted(tuple(r) for r in df.select("instance_id", "last_change_type", "last_capture_time").collect())
+    for part in (rows.filter(rows.landed_at <= middle), rows.filter(rows.landed_at > middle)):
+        part.write.mode("append").parquet(f"{scratch}/landed/config_deliveries.parquet")
+        got = inventory.refresh_ec2_inventory(spark, f"{scratch}/landed", run_dir=f"{scratch}/run")
+        assert newest(got) == newest(inventory.inventory(spark, f"{scratch}/landed"))
+
+
+def test_feed_history_grows_by_fetch_and_refuses_an_empty_one(spark, scratch):
+    def land(*lines):
+        rows = [("emerging_threats", datetime(2025, 6, day), line) for day, line in lines]
+        spark.createDataFrame(rows, "feed_name string, fetched_at timestamp, line string").write.mode("append").parquet(f"{scratch}/feed_lines.parquet")
+
+    def values():
+        rows = network.ingest_threat_feeds(spark, scratch, NOW, run_dir=f"{scratch}/run").collect()
+        return sorted(r.ioc_raw_value for r in rows)
+
+    land((1, "192.0.2.1"), (20, "192.0.2.2"), (20, "# a comment"))
+    assert values() == ["192.0.2.2"]
+    land((21, "192.0.2.3"))
+    assert values() == ["192.0.2.2", "192.0.2.3"]
+    land((22, "# a comment"))
+    with pytest.raises(Exception, match="is empty"):
+        values()
+
+
 def test_delivery_reports_read_the_ledger(spark, tables):
     at = lambda h, m: datetime(2025, 6, 30, h, m)
     ledger = spark.createDataFrame([

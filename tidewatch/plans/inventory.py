@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ..context import new_run_dir
 from ..operators import inventory as C
-from ..streaming.runner import append_available, read_sink
+from ..streaming.runner import append_available, foreach_available, read_sink
+from ..streaming.versions import read_latest, write_version
 from .common import landed, landed_stream
 
 
@@ -76,16 +77,24 @@ def attached_resources(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_ec2_inventory(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
     """Upsert the current instances into the inventory table and read it back.
 
-    The table lives under ``run_dir``; a later run with newer deliveries
-    replaces an instance only on a strictly newer capture.
+    New deliveries bring the newest state of each resource under ``run_dir`` up
+    to date; a later run reads only deliveries that landed since, and replaces
+    an instance only on a strictly newer capture.  A new ``run_dir`` rebuilds
+    everything.
     """
-    from ..streaming.versions import read_latest, write_version
-
     run = run_dir or new_run_dir(spark, "ec2_inventory")
-    batch = inventory(spark, tables).select(*C.INVENTORY_COLUMNS)
-    state = read_latest(spark, f"{run}/inventory", batch.schema)
-    path = write_version(C.upsert_inventory(state, batch), f"{run}/inventory")
-    return spark.read.schema(batch.schema).parquet(path)
+    new_changes = C.config_changes(C.land_raw(landed_stream(spark, tables, "config_deliveries")))
+
+    def advance(batch: DataFrame, _: int) -> None:
+        known = read_latest(batch.sparkSession, f"{run}/state", batch.schema)
+        write_version(C.latest_resource_state(known.unionByName(batch)), f"{run}/state")
+
+    foreach_available(new_changes, advance, f"{run}/checkpoints/state")
+    latest = read_latest(spark, f"{run}/state", new_changes.schema)
+    current = C.build_inventory(latest).select(*C.INVENTORY_COLUMNS)
+    stored = read_latest(spark, f"{run}/inventory", current.schema)
+    path = write_version(C.upsert_inventory(stored, current), f"{run}/inventory")
+    return spark.read.schema(current.schema).parquet(path)
 
 
 def describe_instances(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..context import path_exists, read_table
+from ..context import new_run_dir, path_exists, read_table
 from ..operators import alerts as A
 from ..operators import cloud as N
 from ..operators import intel as T
-from ..streaming.versions import write_version
-from .common import REPORT_TIME, landed, materialize
+from ..streaming.runner import foreach_available
+from ..streaming.versions import batch_paths, write_batch_once, write_version
+from .common import REPORT_TIME, landed, landed_stream, materialize
 
 INGEST_VPC_COLUMNS = [
     "line_id", "source_file", "ingested_at", "time", "start_time", "account_uid", "region",
@@ -71,8 +72,33 @@ def raw_iocs(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
     return T.retain_raw_iocs(T.parse_feed_lines(landed(spark, tables, "feed_lines")), now)
 
 
-def ingest_threat_feeds(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
-    return raw_iocs(spark, tables, now).select(*T.RAW_IOC_COLUMNS)
+def append_fetches(spark: SparkSession, tables: str, run: str) -> DataFrame:
+    """Append newly landed fetches to the raw indicator history under ``run`` and read all of it.
+
+    A run stops with an error, and appends nothing, if a new fetch has no
+    indicator in any feed; the next run tries it again.
+    """
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        parsed = T.parse_feed_lines(lines)
+        fetches = lines.select(F.col("fetched_at").alias("fetch_timestamp")).distinct()
+        empty = fetches.join(parsed, "fetch_timestamp", "left_anti").first()
+        if empty:
+            raise ValueError(f"every feed of the fetch at {empty.fetch_timestamp} is empty")
+        write_batch_once(parsed, f"{run}/raw", batch_id)
+
+    foreach_available(landed_stream(spark, tables, "feed_lines"), append, f"{run}/checkpoint")
+    schema = T.parse_feed_lines(landed(spark, tables, "feed_lines")).schema
+    paths = batch_paths(spark, f"{run}/raw")
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def ingest_threat_feeds(
+    spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None
+) -> DataFrame:
+    """Keep the raw indicator history from new fetches; rows of the last 14 days."""
+    run = run_dir or new_run_dir(spark, "threat_feeds")
+    return T.retain_raw_iocs(append_fetches(spark, tables, run), now).select(*T.RAW_IOC_COLUMNS)
 
 
 def latest_feed_batch(spark: SparkSession, tables: str, now=REPORT_TIME) -> DataFrame:
@@ -157,7 +183,6 @@ def generate_network_alerts(
     Other alert types in the table are untouched; an empty result clears the
     part.  Returns the replaced part read back.
     """
-    from ..context import new_run_dir
     from ..sources.sinks import read_partition, replace_partition
 
     table = alerts_table or f"{new_run_dir(spark, 'alerts')}/alerts"
@@ -177,7 +202,6 @@ def refresh_network_iocs(
     starts from a written table, not a growing plan); a final expiry runs at
     ``now``.  The fetch times are a short list read from the feed table.
     """
-    from ..context import new_run_dir
 
     run = run_dir or new_run_dir(spark, "network_iocs")
     raw = T.parse_feed_lines(landed(spark, tables, "feed_lines"))
@@ -256,7 +280,6 @@ def forward_alerts(
     spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None, publisher=None
 ) -> DataFrame:
     """Deliver new alerts once each to the outbox and return the delivery ledger."""
-    from ..context import new_run_dir
     from ..streaming.delivery import forward_alerts as forward
 
     run = run_dir or new_run_dir(spark, "forward_alerts")
@@ -413,8 +436,6 @@ def denied_sources_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def flow_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The three clouds' landed flow records as one normalized, labelled stream."""
-    from .common import landed_stream
-
     aws = N.normalize_aws_flows(N.split_flow_lines(landed_stream(spark, tables, "vpc_flow_lines")))
     azure = N.normalize_azure_flows(N.flatten_azure_flows(landed_stream(spark, tables, "vnet_flow_records")))
     gcp = N.normalize_gcp_flows(landed_stream(spark, tables, "gcp_log_entries"))
@@ -425,9 +446,7 @@ def stream_flow_alerts(
     spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None
 ) -> DataFrame:
     """Accumulate per-alert counters over the flow stream; a rerun adds only new flows."""
-    from ..context import new_run_dir
     from ..streaming.alert_stream import counter_handler, read_counters
-    from ..streaming.runner import foreach_available
 
     run = run_dir or new_run_dir(spark, "flow_alert_stream")
     iocs = indicator_table(spark, tables, now)
@@ -446,7 +465,6 @@ def flow_alert_cycle(
     table, and forwarding consults the ledger, so a second cycle with no new
     files delivers nothing.  Returns the alerts delivered by this cycle.
     """
-    from ..context import new_run_dir
     from ..sources.sinks import read_partition, replace_partition
     from ..streaming.delivery import forward_alerts as forward
     from .cloud import ingest_azure_flows, ingest_gcp_flows, ingest_vpc_flows
