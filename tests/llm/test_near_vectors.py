@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from tidewatch.llm.near_vectors import linked_vectors
+from tidewatch.llm.near_vectors import CapFilters, linked_vectors
 
 
 def all_pairs(vectors, least=0.9):
@@ -27,10 +28,33 @@ def test_links_against_all_pairs(spark):
         got = {r.vec_id: r for r in linked_vectors(spark, table, block_rows=block_rows).collect()}
         want = all_pairs(rows)
         assert len(got) == len(rows)
-        assert all(got[i].n_links <= len(want[i]) for i in want)
-        assert sum(g.n_links for g in got.values()) >= 0.98 * sum(map(len, want.values()))
+        assert {i: got[i].n_links for i in want} == {i: len(want[i]) for i in want}
         assert {got[i].component_id for i in (0, *range(480, 570))} == {0}
         for i in range(len(rows) - 8, len(rows) - 2):
             assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
         assert got[len(rows) - 1].component_id == len(rows) - 2
     assert linked_vectors(spark, table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("rows", [16_000, 100_000, 1_000_000, 5_000_000])
+def test_isolated_pairs_share_a_cap_at_every_row_count(rows):
+    r, filters = np.random.default_rng(rows), CapFilters(64, rows)
+    for cosine in (0.9, 0.95):
+        one, other = r.standard_normal((2, 2000, 64))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (other * one).sum(1, keepdims=True) * one
+        other = cosine * one + (1 - cosine**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+        passed = list(zip(filters.passed(one), filters.passed(other)))
+        assert all(len(a) and len(b) for a, b in passed)
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in passed]) > 0.998
+
+
+def test_isolated_pairs_are_linked_in_a_table_too_large_to_compare_whole(spark):
+    r = np.random.default_rng(8)
+    one, other = r.standard_normal((2, 12_000, 24))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other = 0.91 * one + (1 - 0.91**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(np.r_[one, other].tolist())), "vec_id long, embedding array<double>")
+    assert CapFilters(24, 24_000).codes
+    assert linked_vectors(spark, table).where("n_links > 0").count() >= 0.999 * 24_000

@@ -14,40 +14,63 @@ from .storage import corpus_table, materialize, text_key
 
 
 class CapFilters:
-    """Filter directions built as a random product code, and the vectors' way to them.
-
-    A direction is one codeword of the first half of the components joined to one of the second half, so
-    ``size ** 2`` directions need only ``2 * size`` products.  A vector passes every direction whose cap it
-    lies in, which is where the product exceeds ``height``.  Caps shrink as the vectors grow in number, so
-    that one holds about ``cap_rows`` vectors if they spread evenly; a vector lies in about ``caps`` of them.
+    """Filter directions in random product codes, and the vectors' way to them.
+
+    A direction of a code is the sum of one of its first words and one of its second words, so ``size ** 2``
+    directions need only ``2 * size`` products.  A vector passes every direction whose cap it lies in, which
+    is where the product exceeds ``height``, or the nearest direction if it lies in no cap.  Caps shrink as
+    the vectors grow in number, so that one holds some ``cap_rows`` vectors if they spread evenly.
+
+    The codes are independent and favour no direction, so any pair with the cosine ``least_cosine`` has the
+    same chance to share a cap of a code.  It is measured on random pairs, and there are as many codes as it
+    takes to miss no more than the share ``missed`` of such pairs; closer ones are missed less.  Up to
+    ``whole_rows`` vectors, and where caps would save no comparisons, one cap holds everything and nothing
+    is missed.
     """
 
-    def __init__(self, dimensions: int, rows: int, cap_rows: int = 400, caps: int = 14, seed: int = 7):
+    def __init__(
+        self, dimensions: int, rows: int, least_cosine: float = 0.9, missed: float = 1e-4, cap_rows: int = 400, whole_rows: int = 20_000, seed: int = 7
+    ):
         share = min(0.02, cap_rows / max(rows, 1))
-        self.height = NormalDist().inv_cdf(1 - share) / max(dimensions, 1) ** 0.5
-        self.size = int(np.ceil((caps / share) ** 0.5))
+        self.height = NormalDist().inv_cdf(1 - share) * 2**0.5
+        self.size = int(np.ceil(share**-0.5))
         random = np.random.default_rng([seed, dimensions])
-        self.halves = []
-        for part in np.array_split(np.arange(dimensions), 2):
-            words = random.standard_normal((self.size, len(part)))
-            norm = np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-300)
-            self.halves.append((part, words / norm * (len(part) / dimensions) ** 0.5))
+        code = lambda: random.standard_normal((2, self.size, dimensions))
+        apart, passed, trials, pairs = 0, 0, 8, 250
+        for _ in range(trials):
+            one, other = random.standard_normal((2, pairs, dimensions))
+            one /= np.linalg.norm(one, axis=1, keepdims=True)
+            other -= (other * one).sum(1, keepdims=True) * one
+            other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+            other = least_cosine * one + max(1 - least_cosine**2, 0) ** 0.5 * other
+            (row, cap), (row2, cap2) = (self._caps(unit, words) for words in [code()] for unit in (one, other))
+            apart += pairs - len(np.unique(np.intersect1d(row * self.size**2 + cap, row2 * self.size**2 + cap2) // self.size**2))
+            passed += len(row)
+        chance = min(max(apart, 1) / (trials * pairs), 1 - 1e-9)
+        codes = int(np.ceil(np.log(missed) / np.log(chance)))
+        compared = codes * (passed / (trials * pairs)) ** 2 * rows / self.size**2
+        self.codes = [code() for _ in range(codes)] if rows > whole_rows and compared < rows else []
+
+    def _caps(self, unit: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``unit`` and the directions of one code that they pass.
+
+        List decoding: only those first words are paired that reach ``height`` with the best second word.
+        """
+        first, second = unit @ words[0].T, unit @ words[1].T
+        best = second.max(1)
+        height = np.minimum(self.height, first.max(1) + best)
+        row, a = np.nonzero(first + best[:, None] >= height[:, None])
+        at, b = np.nonzero(first[row, a][:, None] + second[row] >= height[row][:, None])
+        return row[at], a[at] * self.size + b
 
     def passed(self, unit: np.ndarray) -> list[np.ndarray]:
-        """Numbers of the directions that each row of ``unit`` passes, in order.
-
-        List decoding: with the second half's products sorted, every codeword of the first half needs only
-        those that are large enough.
-        """
-        first, second = (unit[:, part] @ words.T for part, words in self.halves)
-        found = []
-        for a, b in zip(first, second):
-            order = np.argsort(-b)
-            reach = np.searchsorted(-b[order], a - self.height, side="right")
-            at = np.repeat(np.arange(self.size), reach)
-            rank = np.arange(len(at)) - np.repeat(np.cumsum(reach) - reach, reach)
-            found.append(np.sort(at * self.size + order[rank]))
-        return found
+        """Numbers of the directions that each row of ``unit`` passes, in order."""
+        if not self.codes:
+            return [np.zeros(1, np.int64)] * len(unit)
+        found = [self._caps(unit, words) for words in self.codes]
+        row = np.concatenate([r for r, _ in found])
+        cap = np.concatenate([c + i * self.size**2 for i, (_, c) in enumerate(found)])
+        return np.split(cap[np.lexsort((cap, row))], np.cumsum(np.bincount(row, minlength=len(unit)))[:-1])
 
 
 def unit_vector(vector) -> np.ndarray | None:
@@ -57,7 +80,7 @@ def unit_vector(vector) -> np.ndarray | None:
     return v / scale / np.linalg.norm(v / scale) if 0 < scale < np.inf else None
 
 
-def _filtered(distinct: DataFrame, rows: int) -> DataFrame:
+def _filtered(distinct: DataFrame, rows: int, least_cosine: float) -> DataFrame:
     """``distinct`` vectors that can be compared, each with the caps it lies in."""
 
     def passed(batches):
@@ -67,7 +90,7 @@ def _filtered(distinct: DataFrame, rows: int) -> DataFrame:
             size = np.array([0 if u is None else len(u) for u in unit])
             for n in np.unique(size[size > 0]).tolist():
                 at = np.flatnonzero(size == n)
-                filters[n] = filters.get(n) or CapFilters(n, rows)
+                filters[n] = filters.get(n) or CapFilters(n, rows, least_cosine)
                 yield batch.iloc[at].assign(size=n, caps=filters[n].passed(np.array([unit[i] for i in at])))
 
     return distinct.select("vector", "copies", "embedding").mapInPandas(
@@ -106,8 +129,9 @@ def linked_vectors(spark: SparkSession, vectors: DataFrame, *, least_cosine: flo
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding)``.
 
     ``n_links`` counts the other vectors found with a cosine of at least ``least_cosine``, none below it;
-    ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` marks that vector.  The
-    filters miss few pairs, and fewer the closer they are.  Vectors that are null, zero or empty or hold
+    ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` marks that vector.  Small
+    tables are compared whole; in others one in 10,000 pairs at ``least_cosine`` may be missed, and fewer
+    the closer they are.  Vectors that are null, zero or empty or hold
     null or non-finite components link with nothing; nor do vectors of different length.  Equal vectors
     are compared once and counted each time.  A row without ``vec_id`` counts as a vector but gives its
     component no name.  Caps of over ``block_rows`` vectors are compared part by part.
@@ -116,7 +140,7 @@ def linked_vectors(spark: SparkSession, vectors: DataFrame, *, least_cosine: flo
     distinct = materialize(spark, rows.groupBy("vector").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first")
     ), "vectors")
-    placed = materialize(spark, _filtered(distinct, distinct.count()), "vector-caps")
+    placed = materialize(spark, _filtered(distinct, distinct.count(), least_cosine), "vector-caps")
     in_caps = placed.withColumn("cap", F.explode("caps"))
     parts = in_caps.groupBy("size", "cap").agg(F.ceil(F.count("*") / block_rows).alias("parts"), F.count("*").alias("rows")).where("rows > 1")
     blocks = (
