@@ -9,12 +9,13 @@ def test_items_with_other_values_are_found(spark, make_docs):
         "Then Mary has 40 apples and gives 7 apples to his friend Bob, who walks 9 miles home. How many apples are left?",
         "Tom has 12 apples and nothing else happens to any of them in this text, which goes on for a while.",
         None, "", "12 13 14 15 16 17 18 19 20 21 22 23", ITEM.replace("\x20", "\n"),
+        ITEM.upper(), f"so {ITEM.lower()}", ITEM.replace(" ", "  "),
     ]
     items = spark.createDataFrame([(7, ITEM), (8, "too short"), (9, None), (10, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.exact for r in benchmark_leaks(spark, make_docs(docs), items).collect()}
-    assert {k for k in got if k[0] != 6} == {(0, 7), (1, 7)} and got[0, 7] and not got[1, 7]
+    assert got == {(0, 7): True, (1, 7): False, (6, 7): True, (7, 7): True, (8, 7): True, (9, 7): True}
     left = without_leaks(spark, make_docs(docs), items)
-    assert {2, 3, 4, 5} <= {r.doc_id for r in left.collect()} and left.columns == make_docs(docs).columns
+    assert {2, 3, 4, 5} == {r.doc_id for r in left.collect()} and left.columns == make_docs(docs).columns
     assert benchmark_leaks(spark, make_docs(docs).where("false"), items).count() == 0
     assert benchmark_leaks(spark, make_docs(docs), items.where("false")).count() == 0
 

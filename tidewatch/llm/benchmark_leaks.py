@@ -29,27 +29,35 @@ def template(text: Column) -> Column:
     A name is a capitalised word inside a sentence; a unit is a measure right after a number.  Every word
     stays one word, so template and ``words`` have equal positions.
     """
-    text = F.regexp_replace(text, r"\p{N}+", NUMBER)
+    text = F.regexp_replace(F.regexp_replace(text, r"[\s\p{Z}]+", " "), r"\p{N}+", NUMBER)
     text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;:] \p{Lu})\p{L}*", NAME)
     text = F.regexp_replace(text, rf"{NUMBER}( ?)(?i:{'|'.join(UNITS)})(?!\p{{L}})", rf"{NUMBER}$1{UNIT}")
     return words(F.lower(text))
 
 
 def _windows(table: DataFrame, size: int, *columns: str) -> DataFrame:
-    """``columns`` of ``table`` with the position and hash of each window of ``size`` template words.
+    """``columns`` of ``table`` with the position and hash of each window of ``size`` words.
 
-    A row's columns are repeated for each window, so texts had better not be among them.
+    Every window has a row for its words in lower case, so that copies match however they are written, and
+    one for its template (``filled``) if that has placeholders.  A row's columns are repeated for each window, so texts had better not be among them.
     """
-    table = table.withColumn("template", template(F.col("text")))
+    table = table.withColumns({"template": template(F.col("text")), "plain": words(F.lower("text"))})
     starts = F.when(F.size("template") >= size, F.sequence(F.lit(1), F.size("template") - size + 1))
-    return table.select(*columns, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("template", i, size)))).alias("at", "hash"))
+    row = lambda i, filled, code: F.struct((i - 1).alias("at"), code.alias("hash"), F.lit(filled).alias("filled"))
+    slots = F.array(*map(F.lit, (NUMBER, NAME, UNIT)))
+    plain = F.transform(starts, lambda i: row(i, False, F.xxhash64(F.slice("plain", i, size))))
+    filled = F.transform(
+        F.filter(starts, lambda i: F.arrays_overlap(F.slice("template", i, size), slots)),
+        lambda i: row(i, True, F.xxhash64(F.slice("template", i, size), F.lit("template"))),
+    )
+    return table.select(*columns, F.inline(F.concat(plain, filled)))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, *, size: int = 8, coverage: float = 0.5) -> DataFrame:
     """``(key, doc_id, item_id, coverage, exact)`` for each document that holds a benchmark item.
 
-    ``docs(doc_id, text)`` and ``benchmark(item_id, text)`` become templates.  Their windows of ``size`` words
-    are joined by hash.  Along one alignment of document and item, every value of the item must stand for one
+    Windows of ``size`` words of ``docs(doc_id, text)`` and ``benchmark(item_id, text)`` are joined by hash,
+    both as templates and by their words regardless of case and spacing.  Along one alignment of document and item, every value of the item must stand for one
     value of the document; alignments where it stands for several are dropped.  An item is leaked if at least
     the share ``coverage`` of its windows is left.  ``exact`` tells whether all numbers, names and units are
     the item's own.
@@ -61,20 +69,20 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     # an item's first word may be a name or just start a sentence, and either may stand inside a document's sentence
     inside = F.explode(F.array(F.col("text"), F.concat(F.lit(", "), "text"))).alias("text")
     items = _windows(benchmark.select("item_id", inside).distinct(), size, "item_id", "text", "template").select(
-        "item_id", "hash", F.col("at").alias("item_at"), F.slice("template", F.col("at") + 1, size).alias("pattern"),
-        F.slice(words(F.col("text")), F.col("at") + 1, size).alias("item_words"),
+        "item_id", "hash", "filled", F.col("at").alias("item_at"), F.slice("template", F.col("at") + 1, size).alias("pattern"),
+        F.slice(words(F.lower("text")), F.col("at") + 1, size).alias("item_words"),
     ).distinct()
     items = items.withColumn("placeholders", F.size(F.filter("pattern", is_slot))).where(F.col("placeholders") <= size // 2)
     items = materialize(spark, items, "benchmark-windows")
-    known = items.select("item_id", "item_at", "hash", "placeholders")
+    known = items.select("item_id", "item_at", "hash", F.when(F.col("filled"), F.col("placeholders")).otherwise(0).alias("placeholders")).distinct()
     known = F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known
     docs = docs.select("doc_id", "text", text_key("doc_id", "text").alias("key"))
-    found = _windows(docs, size, "key", "doc_id").join(known, "hash").withColumn("shift", F.col("at") - F.col("item_at"))
+    found = _windows(docs, size, "key", "doc_id").drop("filled").join(known, "hash").withColumn("shift", F.col("at") - F.col("item_at"))
     found = materialize(spark, found, "benchmark-matches")
 
     alignment = ["key", "item_id", "shift"]
     filled = found.where("placeholders > 0").groupBy("key").agg(F.collect_set(F.struct("item_id", "item_at", "hash", "shift", "at")).alias("places"))
-    filled = docs.select("key", words(F.col("text")).alias("words")).join(filled, "key").select("key", F.inline(F.transform(
+    filled = docs.select("key", words(F.lower("text")).alias("words")).join(filled, "key").select("key", F.inline(F.transform(
         "places", lambda x: F.struct(*(x[c].alias(c) for c in ("item_id", "item_at", "hash", "shift")), F.slice("words", x["at"] + 1, size).alias("words"))
     )))
     slots = filled.join(items, ["item_id", "item_at", "hash"]).select(
