@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tidewatch.llm.language_model import text_log_probabilities, token_hashes, train
+from tidewatch.llm.language_model import ngram_codes, text_log_probabilities, token_hashes, train
 
 WORDS = ["the", "of", "and", "cat", "dog", "sat", "on", "mat"]
 
@@ -30,7 +30,7 @@ def texts():
 
 def test_counts_and_base_score(spark, make_docs, texts):
     docs = make_docs(texts)
-    learnt, size, model = train(spark, docs.where("doc_id % 5 != 1"), share=0.02)
+    learnt, size, model = train(spark, docs.where("doc_id % 5 != 1"))
     tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "<end>"]
     count = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in tokens(t))
     total, got = count.total(), {r.doc_id: r for r in text_log_probabilities(spark, docs, learnt, size, model).collect()}
@@ -45,15 +45,26 @@ def test_counts_and_base_score(spark, make_docs, texts):
 
 
 def test_chances_after_every_state_add_up_to_one(spark, make_docs, texts):
-    learnt, size, model = train(spark, make_docs(texts), share=0.02, order=4)
-    model.prepare()
-    counts = learnt.toPandas()
-    frequent = set(model.words.view(np.int64).tolist())
-    rare = model.single(counts["n"][~counts["code"].isin(frequent)].to_numpy()).sum() + model.unseen
-    assert len(model.shorter) > len(WORDS) + 10
-    for state in range(len(model.shorter)):
-        known = sum(10 ** model.step(state, word)[0] for word in range(len(model.words)))
-        assert known + 10 ** model.lost[state] * rare == pytest.approx(1)
+    table, size, model = train(spark, make_docs(texts), order=4)
+    rows = table.toPandas()
+    code = rows["code"].to_numpy().view(np.uint64)
+    by = np.argsort(code)
+    known, n, nexts = code[by], np.r_[rows["n"].to_numpy()[by], 0], np.r_[rows["nexts"].to_numpy()[by], 0]
+    words = np.unique(np.concatenate([token_hashes(t) for t in texts]))
+    assert len(words) == size
+    seen = [h[max(i - 3, 0) : i] for h in map(token_hashes, texts[:12]) for i in range(1, len(h))]
+    never = token_hashes("never seen")[1:-1]
+    for state in [*seen, never, np.r_[words[:1], never]]:
+        chances = [model.chances(ngram_codes(np.r_[state, w], 4), known, n, nexts)[-1] for w in [*words, never[0]]]
+        assert sum(chances) == pytest.approx(1)
+
+
+def test_rare_words_count_in_ngrams(spark, make_docs):
+    texts = [f"first{i} second{i} third{i}" for i in range(3000)]
+    asked = make_docs(["first7 second7 third7", "first7 second8 third9"])
+    scores = {r.doc_id: r for r in text_log_probabilities(spark, asked, *train(spark, make_docs(texts))).collect()}
+    assert scores[0].base_score == pytest.approx(scores[1].base_score)
+    assert scores[0].score > scores[1].score + 3
 
 
 def test_nothing_to_learn_from(spark, make_docs):

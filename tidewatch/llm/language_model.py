@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -12,8 +14,8 @@ from .storage import corpus_table, fold, materialize
 
 END = np.uint64(xxhash.xxh64_intdigest(b""))  # no word is empty, so this stands for the end of a text
 DISCOUNT = 0.75
-#: Texts are scored in blocks of about so many bytes, each with the counts of its own words.
-BLOCK_BYTES = 16_000_000
+#: Texts are scored in blocks of about so many bytes, each with the states and arcs of its own n-grams.
+BLOCK_BYTES = 4_000_000
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -24,98 +26,53 @@ def token_hashes(text: str | None) -> np.ndarray:
     return out
 
 
+def ngram_codes(hashes: np.ndarray, order: int) -> list[np.ndarray]:
+    """Codes of the n-grams of one text, for each length up to ``order``, by their first token.
+
+    The code of a single token is its hash; a longer one's comes from the code of its context and its last token.
+    """
+    codes = [hashes]
+    for length in range(1, order):
+        code = codes[-1][:-1]
+        code = (code ^ (code >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + hashes[length:]
+        code = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        codes.append(code ^ (code >> np.uint64(32)))
+    return codes
+
+
+@dataclass(frozen=True)
 class Automaton:
-    """States are frequent contexts; arcs are frequent n-grams; a failure arc leads to the shorter context.
+    """States are contexts; arcs are n-grams; a failure arc leads to the shorter context.
 
     The chance of a word after a context is its discounted share of the context's continuations, plus the
     weight of the failure arc times its chance after the shorter context.  The shortest context has the
     word counts, where words never seen share one class.  All chances after a context add up to 1.
+
+    States and arcs are rows ``(code, n, nexts)`` of a table: how often an n-gram occurs, and how many
+    different tokens follow it.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, unseen: float, discount: float):
-        self.words, self.tokens, self.unseen, self.discount = words, tokens, unseen, discount
-        self.counts = counts
-        self.contexts: list[tuple[np.ndarray, np.ndarray]] = []  # for each length over 1: (shorter context, word) codes and counts
-        self.arcs: list[tuple[np.ndarray, np.ndarray]] = []  # the same for each length of context
-        self._ready: dict | None = None
-
-    def single(self, count) -> np.ndarray:
-        """Chance of a word by its ``count`` alone; 0 is the class of all unseen words."""
-        count = np.asarray(count, np.float64)
-        return np.where(count > 0, (count - self.discount) / max(self.tokens, 1), self.unseen)
-
-    def frequent(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each frequent word, -1 for the others."""
-        return look_up(self.words, hashes)
-
-    def transitions(self, hashes: np.ndarray, length: int) -> np.ndarray:
-        """Codes of (context of ``length`` words, next word) along texts, where both are frequent."""
-        word = self.frequent(hashes)
-        context = word.copy()
-        for codes, _ in self.contexts[: length - 1]:
-            after = np.where((context[:-1] >= 0) & (word[1:] >= 0), context[:-1] * len(self.words) + word[1:], -1)
-            context = np.r_[-1, look_up(codes, after)]
-        apart = (hashes[:-1] == END) & (hashes[1:] == END) & (np.arange(len(hashes) - 1) > 0)
-        known = (context[:-1] >= 0) & (word[1:] >= 0) & ~apart
-        return context[:-1][known] * len(self.words) + word[1:][known]
-
-    def prepare(self) -> None:
-        """Number the states: 0 knows nothing, then contexts of one word, of two, ..."""
-        size = len(self.words)
-        self.shorter, self.arc = [0] * (size + 1), {}
-        self.longer = {(0, word): word + 1 for word in range(size)}
-        total, first = [self.tokens, *self.counts.tolist()], 1
-        for codes, counts in self.contexts:
-            begin = len(self.shorter)
-            for i, code in enumerate(codes.tolist()):
-                context, word = divmod(code, size)
-                self.longer[first + context, word] = begin + i
-                self.shorter.append(self.longer.get((self.shorter[first + context], word), 0))
-            total += counts.tolist()
-            first = begin
-        self.fails = [1.0] * len(self.shorter)
-        first = 1
-        for (codes, counts), n in zip(self.arcs, [size, *(len(c) for c, _ in self.contexts)]):
-            for code, count in zip(codes.tolist(), counts.tolist()):
-                context, word = divmod(code, size)
-                share = (count - DISCOUNT) / total[first + context]
-                self.arc[first + context, word] = share
-                self.fails[first + context] -= share
-            first += n
-        self.lost = [0.0]  # log-weight of all failure arcs from a state to state 0
-        for state in range(1, len(self.shorter)):
-            self.lost.append(float(np.log10(self.fails[state])) + self.lost[self.shorter[state]])
-        self.one = self.single(self.counts).tolist()
-        self._ready = {}
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """Log-probability of a frequent ``word`` in ``state``, and the state that follows."""
-        found = self._ready.get((state, word))
-        if not found:
-            chance, weight, at, after = 0.0, 1.0, state, 0
-            while at:
-                chance += weight * self.arc.get((at, word), 0.0)
-                after = after or self.longer.get((at, word), 0)
-                weight *= self.fails[at]
-                at = self.shorter[at]
-            found = self._ready[state, word] = np.log10(chance + weight * self.one[word]), after or self.longer[0, word]
-        return found
-
-    def score(self, hashes: np.ndarray, counts: np.ndarray) -> float:
-        """Log10 probability of one text; ``counts`` are those of its tokens after the first end token."""
-        if self._ready is None:
-            self.prepare()
-        words = self.frequent(hashes)
-        total = float(np.log10(self.single(counts[words[1:] < 0])).sum())
-        state = self.longer.get((0, int(words[0])), 0)
-        for word in words[1:].tolist():
-            if word < 0:
-                total += self.lost[state]
-                state = 0
-            else:
-                gained, state = self.step(state, word)
-                total += gained
-        return total
+    order: int
+    tokens: int
+    unseen: float
+    discount: float
+
+    def chances(self, codes: list[np.ndarray], known: np.ndarray, n: np.ndarray, nexts: np.ndarray) -> np.ndarray:
+        """Chance of each token of a text after the first; ``codes`` are those of its n-grams.
+
+        ``known`` has the n-grams of the table in order, at least those that occur in the text.  ``n`` and
+        ``nexts`` belong to them and have a 0 at their end for all others.
+        """
+        at = [look_up(known, c) for c in codes]
+        count = n[at[0][1:]]
+        chance = np.where(count > 0, (count - self.discount) / max(self.tokens, 1), self.unseen)
+        for length in range(1, self.order):
+            state, arc = at[length - 1][:-1], at[length]
+            total = np.maximum(n[state], 1)
+            share = np.maximum(n[arc] - DISCOUNT, 0) / total
+            fails = np.where(n[state] > 0, DISCOUNT * nexts[state] / total, 1)
+            chance[length - 1 :] = share + fails * chance[length - 1 :]
+        return chance
 
 
 def look_up(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -126,74 +83,62 @@ def look_up(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at, -1)
 
 
-def _counted(docs: DataFrame, codes) -> DataFrame:
-    """How often each of the ``codes`` of the texts' token hashes occurs in ``docs``."""
+def train(spark: SparkSession, docs: DataFrame, *, order: int = 3) -> tuple[DataFrame, int, Automaton]:
+    """States and arcs ``(code, n, nexts)`` of ``docs``, the number of different words, and the automaton.
+
+    Every n-gram of up to ``order`` words is counted and kept, so the table grows with the corpus; it stays
+    distributed.
+    """
 
     def count(batches):
         for batch in batches:
-            found = [codes(token_hashes(text)) for text in batch["text"]]
-            code, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"code": code.view(np.int64), "n": n})
-
-    return docs.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def train(spark: SparkSession, docs: DataFrame, *, order: int = 3, share: float = 1 / 2000) -> tuple[DataFrame, int, Automaton]:
-    """Word counts ``(code, n)`` of ``docs``, the number of different words, and the automaton.
-
-    Every word is counted.  Contexts are made of words that each, and together, are at least ``share`` of all
-    tokens, so there are at most ``1 / share`` contexts of each length with as many next words: the automaton's
-    size has a bound, while the word counts grow with the corpus and stay distributed.
-    """
-    words = materialize(spark, _counted(docs, lambda h: h[1:]), "word-counts")
-    tokens, size, once, twice = words.agg(
+            texts = [ngram_codes(token_hashes(text), order) for text in batch["text"]]
+            for length in range(order):
+                # a text's first end token is only a context; its last one is counted
+                code = np.concatenate([t[length] if length else t[0][1:] for t in texts])
+                code, first, n = np.unique(code, return_index=True, return_counts=True)
+                context = np.concatenate([t[length - 1][:-1] for t in texts])[first] if length else None
+                yield pd.DataFrame({"code": code.view(np.int64), "context": pd.array(context.view(np.int64), "Int64") if length else None, "n": n})
+
+    counted = docs.select("text").mapInPandas(count, "code long, context long, n long")
+    grams = materialize(spark, counted.groupBy("code").agg(F.first("context").alias("context"), F.sum("n").alias("n")), "ngram-counts")
+    tokens, size, once, twice = grams.where("context is null").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    least = max(2, tokens * share)
-    often = words.where(F.col("n") >= least).toPandas()
-    hashes, counts = often["code"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
-    by = np.argsort(hashes)
-    model = Automaton(hashes[by], counts[by], tokens, discount * size / tokens if tokens else 1.0, discount)
-    for length in range(1, order):
-        known = spark.sparkContext.broadcast(model)
-        found = _counted(docs, lambda h, known=known, length=length: known.value.transitions(h, length)).where("n > 1").toPandas().sort_values("code")
-        codes, n = found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-        model.arcs.append((codes, n))
-        ends = int(look_up(model.words, np.array([END]))[0])
-        longer = (n >= least) & (codes % max(len(model.words), 1) != ends)  # nothing follows the end of a text
-        if length + 1 < order:
-            model.contexts.append((codes[longer], n[longer]))
-    return words, size, model
-
-
-def text_log_probabilities(spark: SparkSession, docs: DataFrame, words: DataFrame, size: int, model: Automaton) -> DataFrame:
+    nexts = grams.where("context is not null").groupBy(F.col("context").alias("code")).agg(F.count("*").alias("nexts"))
+    table = grams.select("code", "n").join(nexts, "code", "left").fillna(0, "nexts")
+    return materialize(spark, table, "language-model"), size, Automaton(order, tokens, discount * size / tokens if tokens else 1.0, discount)
+
+
+def text_log_probabilities(spark: SparkSession, docs: DataFrame, table: DataFrame, size: int, model: Automaton) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
     ``score`` is the log10 probability that ``model`` gives the text and its end; ``base_score`` is that of
-    the smoothed word counts alone.  Texts are dealt into blocks; each block asks for the counts of its
-    different words and then reads its texts from left to right.  Null and empty texts are one end token.
+    the smoothed word counts alone.  Texts are dealt into blocks; each block asks ``table`` for the states and
+    arcs of its different n-grams and then runs its texts.  Null and empty texts are one end token.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(total // BLOCK_BYTES + 1)).alias("block")
     dealt = docs.select(block, "doc_id", "text")
 
     def asked(texts: pd.DataFrame) -> pd.DataFrame:
-        code = np.unique(np.concatenate([np.unique(token_hashes(t)) for t in texts["text"]]))
+        code = np.unique(np.concatenate([c for t in texts["text"] for c in ngram_codes(token_hashes(t), model.order)]))
         return pd.DataFrame({"block": texts["block"].iat[0], "code": code.view(np.int64)})
 
-    known = spark.sparkContext.broadcast(model)
-    answers = dealt.groupBy("block").applyInPandas(asked, "block long, code long").join(words, "code")
+    answers = dealt.groupBy("block").applyInPandas(asked, "block long, code long").join(table, "code")
 
     def scored(texts: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
-        answer = answer.sort_values("code")
-        code, n = answer["code"].to_numpy(np.int64), np.r_[answer["n"].to_numpy(np.int64), 0]
+        code = answer["code"].to_numpy(np.int64).view(np.uint64)
+        by = np.argsort(code)
+        code, n, nexts = code[by], *(np.r_[answer[c].to_numpy(np.int64)[by], 0] for c in ("n", "nexts"))
         rows, scale = [], model.tokens + 0.5 * (size + 1)
         for doc_id, text in zip(texts["doc_id"], texts["text"]):
-            hashes = token_hashes(text)
-            counts = n[look_up(code, hashes[1:].view(np.int64))]
+            codes = ngram_codes(token_hashes(text), model.order)
+            counts = n[look_up(code, codes[0][1:])]
             base = float(np.log10((counts + 0.5) / scale).sum())
-            rows.append((doc_id, len(counts), int((counts > 0).sum()), model.tokens, base, known.value.score(hashes, counts)))
+            score = float(np.log10(model.chances(codes, code, n, nexts)).sum())
+            rows.append((doc_id, len(counts), int((counts > 0).sum()), model.tokens, base, score))
         return pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
