@@ -13,6 +13,7 @@ from ..context import new_run_dir, path_exists, read_table
 from ..operators import alerts as A
 from ..operators import cloud as N
 from ..operators import intel as T
+from ..streaming import maintained_alerts as M
 from ..streaming.runner import foreach_available
 from ..streaming.versions import batch_paths, write_batch_once, write_version
 from .common import REPORT_TIME, landed, landed_stream, materialize
@@ -192,6 +193,25 @@ def generate_network_alerts(
     return part.select(*A.ALERT_COLUMNS)
 
 
+def maintained_alerts(
+    spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None
+) -> DataFrame:
+    """Keep the alerts table current, with one run at each fetch of the feeds before ``now``.
+
+    New flows meet the active indicators, new indicators the flows already seen, and alerts whose indicator is
+    gone expire.  The last run also takes in the flows that arrived after it.  Runs that are done under
+    ``run_dir`` are not repeated.
+    """
+    run = run_dir or new_run_dir(spark, "maintained_alerts")
+    contacts = materialize(spark, M.contacts_of(A.flatten_flows(union_flows(spark, tables))), "contacts")
+    history = materialize(spark, indicator_history(spark, tables), "indicator_history")
+    fetches = landed(spark, tables, "feed_lines").where(F.col("fetched_at") < F.lit(now).cast("timestamp"))
+    times = [r[0] for r in fetches.select(F.unix_micros("fetched_at").alias("at")).distinct().orderBy("at").collect()]
+    newest = contacts.agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0
+    M.maintain_alerts(spark, contacts, history, run, times, until=newest)
+    return M.stored_alerts(spark, run)
+
+
 def refresh_network_iocs(
     spark: SparkSession, tables: str, now=REPORT_TIME, run_dir: str | None = None
 ) -> DataFrame:
