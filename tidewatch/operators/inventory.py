@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.order import with_previous
+from ..functions.order import as_of, with_previous
 from ..functions.time import iso_ts
 
 INSTANCE = "AWS::EC2::Instance"
@@ -174,6 +174,29 @@ def instance_attributes(latest: DataFrame) -> DataFrame:
     )
 
 
+ASSET_FIELDS = ["instance_type", "state", "private_ip", "public_ip", "subnet_id", "vpc_id"]
+
+
+def assets_at(events: DataFrame, changes: DataFrame, at: str) -> DataFrame:
+    """``events(account_id, instance_uid, ...)`` with the instance as it was configured at the time ``at``.
+
+    The state is the last one recorded by then; of several at that time, the one with the numerically greatest
+    id.  Without any, the added columns are null.  Late and repeated deliveries make no difference.
+    """
+    c, rest = F.from_json(F.col("configuration"), INSTANCE_SHAPE), ["change_type", "config_state_id"]
+    groups = F.filter(F.from_json(F.col("relationships"), RELATIONSHIP_SHAPE), lambda r: (r["resourceType"] == SECURITY_GROUP) & r["resourceId"].isNotNull())
+    ids = F.coalesce(F.array_sort(F.array_distinct(F.transform(groups, lambda r: r["resourceId"]))), F.array().cast("array<string>"))
+    states = changes.where(F.col("resource_type") == INSTANCE).select("*", c.alias("_c")).select(
+        F.col("aws_account_id").alias("account_id"), F.col("resource_id").alias("instance_uid"), F.col("capture_time").alias(at), *rest,
+        F.col("_c.instanceType").alias("instance_type"), _nested(F.col("_c.state"), "name").alias("state"),
+        F.col("_c.privateIpAddress").alias("private_ip"), F.col("_c.publicIpAddress").alias("public_ip"),
+        F.col("_c.subnetId").alias("subnet_id"), F.col("_c.vpcId").alias("vpc_id"), ids.alias("security_group_ids"),
+    )
+    added = F.struct(F.col(at).alias("state_time"), *rest, *ASSET_FIELDS, "security_group_ids")
+    newest = F.struct(F.col("config_state_id").try_cast("decimal(38,0)"), "config_state_id")
+    return as_of(events, states, ["account_id", "instance_uid"], at, added, "_asset", tie=newest).select(*events.columns, "_asset.*")
+
+
 def resource_relationships(latest: DataFrame) -> DataFrame:
     """One row per related resource of each current instance."""
     inst = latest.filter(F.col("resource_type") == INSTANCE)

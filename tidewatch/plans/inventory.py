@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..context import new_run_dir
+from ..context import new_run_dir, read_table
 from ..operators import inventory as C
 from ..streaming.runner import append_available, foreach_available, read_sink
 from ..streaming.versions import read_latest, write_version
@@ -146,3 +146,10 @@ QUALIFY row_number() OVER (
              config_state_id DESC NULLS LAST
 ) = 1
 """
+
+
+def asset_at_alert_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each alerted instance as it was configured when the alert was first seen, not as it is now."""
+    alerts = read_table(spark, tables, "stored_alerts").where("instance_uid is not null and first_seen_at is not null")
+    found = C.assets_at(alerts.select("alert_id", "account_id", "instance_uid", "first_seen_at"), changes(spark, tables), "first_seen_at")
+    return found.drop("account_id")
