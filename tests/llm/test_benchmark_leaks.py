@@ -31,3 +31,15 @@ def test_item_of_one_window_inside_a_sentence(spark, make_docs):
     items = spark.createDataFrame([(1, "Every word here counts as one window only")], "item_id long, text string")
     docs = make_docs(["it says Every word here counts as one window only", "Every word here counts as one window only."])
     assert benchmark_leaks(spark, docs, items).count() == 2
+
+
+def test_short_items_are_found_whole(spark, make_docs):
+    items = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "12 + 30 = 42")], "item_id long, text string")
+    docs = make_docs(["he asked: what is 7 times 8? And", "so 12 + 30 = 42 holds", "What was 7 times 8?", "12 30"])
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, docs, items).collect()} == {(0, 1), (1, 2)}
+
+
+def test_documents_with_columns_named_like_internal_ones(spark):
+    docs = spark.createDataFrame([(1, ITEM, 1, 2, 3, 4), (2, "clean", 1, 2, 3, 4), (2, "clean", 1, 2, 3, 4)], "doc_id long, text string, leaked int, key int, row int, width int")
+    left = without_leaks(spark, docs, spark.createDataFrame([(7, ITEM)], "item_id long, text string"))
+    assert left.columns == docs.columns and [tuple(r) for r in left.collect()] == [(2, "clean", 1, 2, 3, 4)] * 2

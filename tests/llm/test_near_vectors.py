@@ -49,7 +49,7 @@ def test_isolated_pairs_share_a_cap_at_every_row_count(rows):
         assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in passed]) > 0.998
 
 
-def test_isolated_pairs_are_linked_in_a_table_too_large_to_compare_whole(spark):
+def test_isolated_pairs_are_linked_in_a_table_of_vectors(spark):
     r = np.random.default_rng(8)
     one, other = r.standard_normal((2, 12_000, 24))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
@@ -58,3 +58,9 @@ def test_isolated_pairs_are_linked_in_a_table_too_large_to_compare_whole(spark):
     table = spark.createDataFrame(list(enumerate(np.r_[one, other].tolist())), "vec_id long, embedding array<double>")
     assert CapFilters(24, 24_000).codes
     assert linked_vectors(spark, table).where("n_links > 0").count() >= 0.999 * 24_000
+
+
+def test_a_vector_with_a_null_takes_no_links_from_others(spark):
+    rows = [(1, [None, 1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [1.0, None, 2.0])]
+    got = linked_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (0, 4)}

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidewatch.llm.packing import best_fit_decreasing, pack
+from tidewatch.llm.packing import best_fit_decreasing, encoding, pack, token_ids
 
 
 def test_sequences_hold_every_token_once(spark, make_docs, corpus):
@@ -35,3 +35,10 @@ def test_best_fit_takes_the_tightest_window():
 
 def test_no_documents_no_sequences(spark, make_docs):
     assert pack(spark, make_docs(["a"]).where("false")).count() == 0
+
+
+def test_very_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_000_000 + "b", " " * 60_000, "x" + " \n\t" * 20_000 + "y  z", "　" * 50_000 + "w" + "\n" * 50_001):
+        assert token_ids(text, encoding(folder)) == tokenizer.encode(text, add_special_tokens=False).ids

@@ -1,11 +1,12 @@
 import re
+import time
 from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidewatch.llm.personal_data import KINDS, find_personal_data, mask_personal_data, patterned
+from tidewatch.llm.personal_data import KINDS, find_personal_data, fit_field, mask_personal_data, patterned, personal_spans
 from tidewatch.llm.skip_chain import Graph, SkipChain
 
 # All addresses and numbers here are made up for the tests.
@@ -66,3 +67,12 @@ def test_spans_beyond_the_patterns(spark, make_docs):
     masked = {r.doc_id: r for r in mask_personal_data(make_docs(texts)).collect()}
     assert masked[244].text == "é [PHONE] [EMAIL]" and masked[241].text is None and masked[244].piece == "p"
     assert find_personal_data(make_docs(texts).where("false")).count() == 0
+
+
+def test_texts_with_very_many_spans():
+    texts = [" ".join(f"user{i}@example.com at 10.0.{i % 256}.{i % 99} or {i}" for i in range(n)) for n in (200, 40_000)]
+    field = fit_field(texts[:1])
+    start = time.monotonic()
+    found = personal_spans(texts, field)
+    assert [len(spans) >= 2 * n for spans, n in zip(found, (200, 40_000))] == [True, True]
+    assert time.monotonic() - start < 60

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,32 +59,40 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     """``(key, doc_id, item_id, coverage, exact)`` for each document that holds a benchmark item.
 
     Windows of ``size`` words of ``docs(doc_id, text)`` and ``benchmark(item_id, text)`` are joined by hash,
-    both as templates and by their words regardless of case and spacing.  Along one alignment of document and item, every value of the item must stand for one
-    value of the document; alignments where it stands for several are dropped.  An item is leaked if at least
-    the share ``coverage`` of its windows is left.  ``exact`` tells whether all numbers, names and units are
-    the item's own.
+    both as templates and by their words regardless of case and spacing; a shorter item is one window.  Along
+    one alignment of document and item, every value of the item must stand for one value of the document;
+    alignments where it stands for several are dropped.  An item is leaked if at least the share ``coverage``
+    of its windows is left.  ``exact`` tells whether all numbers, names and units are the item's own.
 
-    Windows that are mostly placeholders say nothing and are left out.  Null texts and texts of fewer than
-    ``size`` words match nothing.  ``key`` tells apart rows that repeat an id.
+    Templates that are mostly placeholders say nothing and are left out; the words themselves still count.
+    Null texts and texts without words match nothing.  ``key`` tells apart rows that repeat an id.
     """
     is_slot = lambda x: x.isin(NUMBER, NAME, UNIT)
     # an item's first word may be a name or just start a sentence, and either may stand inside a document's sentence
     inside = F.explode(F.array(F.col("text"), F.concat(F.lit(", "), "text"))).alias("text")
-    items = _windows(benchmark.select("item_id", inside).distinct(), size, "item_id", "text", "template").select(
-        "item_id", "hash", "filled", F.col("at").alias("item_at"), F.slice("template", F.col("at") + 1, size).alias("pattern"),
-        F.slice(words(F.lower("text")), F.col("at") + 1, size).alias("item_words"),
+    width = F.least(F.size(words(F.lower("text"))), F.lit(size))
+    benchmark = benchmark.select("item_id", inside).distinct().withColumn("width", width).where("width > 0")
+    widths = [row["width"] for row in benchmark.select("width").distinct().collect()]
+    of_width = lambda table, n, *columns: _windows(table, n, *columns).withColumn("width", F.lit(n))
+    items = [of_width(benchmark.where(F.col("width") == n).drop("width"), n, "item_id", "text", "template") for n in widths or [size]]
+    items = reduce(DataFrame.union, items).select(
+        "item_id", "hash", "filled", F.col("at").alias("item_at"), F.slice("template", F.col("at") + 1, F.col("width")).alias("pattern"),
+        F.slice(words(F.lower("text")), F.col("at") + 1, F.col("width")).alias("item_words"),
     ).distinct()
-    items = items.withColumn("placeholders", F.size(F.filter("pattern", is_slot))).where(F.col("placeholders") <= size // 2)
-    items = materialize(spark, items, "benchmark-windows")
+    items = items.withColumn("placeholders", F.size(F.filter("pattern", is_slot)))
+    items = materialize(spark, items.where(~F.col("filled") | (F.col("placeholders") <= size // 2)), "benchmark-windows")
     known = items.select("item_id", "item_at", "hash", F.when(F.col("filled"), F.col("placeholders")).otherwise(0).alias("placeholders")).distinct()
     known = F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known
     docs = docs.select("doc_id", "text", text_key("doc_id", "text").alias("key"))
-    found = _windows(docs, size, "key", "doc_id").drop("filled").join(known, "hash").withColumn("shift", F.col("at") - F.col("item_at"))
+    found = reduce(DataFrame.union, [_windows(docs, n, "key", "doc_id") for n in widths or [size]])
+    found = found.drop("filled").join(known, "hash").withColumn("shift", F.col("at") - F.col("item_at"))
     found = materialize(spark, found, "benchmark-matches")
 
     alignment = ["key", "item_id", "shift"]
     filled = found.where("placeholders > 0").groupBy("key").agg(F.collect_set(F.struct("item_id", "item_at", "hash", "shift", "at")).alias("places"))
-    filled = docs.select("key", words(F.lower("text")).alias("words")).join(filled, "key").select("key", F.inline(F.transform(
+    # written first, so that Spark knows how few these are and need not shuffle the texts
+    filled = docs.select("key", "text").join(materialize(spark, filled, "benchmark-places"), "key")
+    filled = filled.select("key", "places", words(F.lower("text")).alias("words")).select("key", F.inline(F.transform(
         "places", lambda x: F.struct(*(x[c].alias(c) for c in ("item_id", "item_at", "hash", "shift")), F.slice("words", x["at"] + 1, size).alias("words"))
     )))
     slots = filled.join(items, ["item_id", "item_at", "hash"]).select(
@@ -104,8 +114,9 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
 
 def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Rows of ``docs`` that hold no benchmark item."""
-    leaked = benchmark_leaks(spark, docs, benchmark, **options).select(F.col("key").alias("leaked")).distinct()
-    return docs.join(leaked, text_key("doc_id", "text") == F.col("leaked"), "left_anti")
+    leaked = materialize(spark, benchmark_leaks(spark, docs, benchmark, **options).select("key").distinct(), "leaked-keys")
+    keyed = docs.select(F.struct("*").alias("row"), text_key("doc_id", "text").alias("key"))
+    return keyed.join(leaked, "key", "left_anti").select("row.*")
 
 
 def leaked_documents(spark: SparkSession, tables: str) -> DataFrame:

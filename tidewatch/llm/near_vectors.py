@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import corpus_table, materialize, text_key
+from .storage import corpus_table, materialize
 
 
 class CapFilters:
@@ -23,20 +23,18 @@ class CapFilters:
 
     The codes are independent and favour no direction, so any pair with the cosine ``least_cosine`` has the
     same chance to share a cap of a code.  It is measured on random pairs, and there are as many codes as it
-    takes to miss no more than the share ``missed`` of such pairs; closer ones are missed less.  Up to
-    ``whole_rows`` vectors, and where caps would save no comparisons, one cap holds everything and nothing
-    is missed.
+    takes to miss no more than the share ``missed`` of such pairs; closer ones are missed less.
     """
 
     def __init__(
-        self, dimensions: int, rows: int, least_cosine: float = 0.9, missed: float = 1e-4, cap_rows: int = 400, whole_rows: int = 20_000, seed: int = 7
+        self, dimensions: int, rows: int, least_cosine: float = 0.9, missed: float = 1e-4, cap_rows: int = 400, seed: int = 7
     ):
         share = min(0.02, cap_rows / max(rows, 1))
         self.height = NormalDist().inv_cdf(1 - share) * 2**0.5
         self.size = int(np.ceil(share**-0.5))
         random = np.random.default_rng([seed, dimensions])
         code = lambda: random.standard_normal((2, self.size, dimensions))
-        apart, passed, trials, pairs = 0, 0, 8, 250
+        apart, trials, pairs = 0, 8, 250
         for _ in range(trials):
             one, other = random.standard_normal((2, pairs, dimensions))
             one /= np.linalg.norm(one, axis=1, keepdims=True)
@@ -45,11 +43,8 @@ class CapFilters:
             other = least_cosine * one + max(1 - least_cosine**2, 0) ** 0.5 * other
             (row, cap), (row2, cap2) = (self._caps(unit, words) for words in [code()] for unit in (one, other))
             apart += pairs - len(np.unique(np.intersect1d(row * self.size**2 + cap, row2 * self.size**2 + cap2) // self.size**2))
-            passed += len(row)
         chance = min(max(apart, 1) / (trials * pairs), 1 - 1e-9)
-        codes = int(np.ceil(np.log(missed) / np.log(chance)))
-        compared = codes * (passed / (trials * pairs)) ** 2 * rows / self.size**2
-        self.codes = [code() for _ in range(codes)] if rows > whole_rows and compared < rows else []
+        self.codes = [code() for _ in range(int(np.ceil(np.log(missed) / np.log(chance))))]
 
     def _caps(self, unit: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``unit`` and the directions of one code that they pass.
@@ -65,8 +60,6 @@ class CapFilters:
 
     def passed(self, unit: np.ndarray) -> list[np.ndarray]:
         """Numbers of the directions that each row of ``unit`` passes, in order."""
-        if not self.codes:
-            return [np.zeros(1, np.int64)] * len(unit)
         found = [self._caps(unit, words) for words in self.codes]
         row = np.concatenate([r for r, _ in found])
         cap = np.concatenate([c + i * self.size**2 for i, (_, c) in enumerate(found)])
@@ -129,14 +122,15 @@ def linked_vectors(spark: SparkSession, vectors: DataFrame, *, least_cosine: flo
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding)``.
 
     ``n_links`` counts the other vectors found with a cosine of at least ``least_cosine``, none below it;
-    ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` marks that vector.  Small
-    tables are compared whole; in others one in 10,000 pairs at ``least_cosine`` may be missed, and fewer
-    the closer they are.  Vectors that are null, zero or empty or hold
-    null or non-finite components link with nothing; nor do vectors of different length.  Equal vectors
+    ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` marks that vector.  One in
+    10,000 pairs at ``least_cosine`` may be missed, and fewer the closer they are.  Vectors that are null, zero
+    or empty or hold null or non-finite components link with nothing; nor do vectors of different length.  Equal vectors
     are compared once and counted each time.  A row without ``vec_id`` counts as a vector but gives its
     component no name.  Caps of over ``block_rows`` vectors are compared part by part.
     """
-    rows = vectors.select("vec_id", "embedding", text_key("embedding").alias("vector"))
+    # hashes pass over nulls, so these count as NaN: vectors with either can't be compared
+    whole = F.transform("embedding", lambda x: F.coalesce(x, F.lit(float("nan"))))
+    rows = vectors.select("vec_id", "embedding", F.xxhash64(whole).alias("vector"))
     distinct = materialize(spark, rows.groupBy("vector").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first")
     ), "vectors")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 
 import numpy as np
@@ -19,6 +20,9 @@ SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary's byte-pair merges split a text first.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as SPLIT has it.  Its expressions fail on very long runs, so these are cut out first.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{50000,}")
+
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
@@ -31,15 +35,29 @@ def encoding(folder: str) -> tiktoken.Encoding:
     return _encodings[folder]
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Token ids of ``text``.
+
+    A run of white space is one piece for the merges, but for its last character if a word follows.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode(text[done : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")
+
+
 def cut_into_pieces(docs: DataFrame, folder: str, window: int, keep_ids: bool) -> DataFrame:
     """Token pieces of ``docs(doc_id, text)``: full windows, then what is left of the document."""
 
     def cut(batches):
-        encode = encoding(folder).encode
+        vocabulary = encoding(folder)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*token_ids(text or "", vocabulary), END_ID], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), piece.astype("<u2").tobytes() if keep_ids else None))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
+from itertools import accumulate
 from string import ascii_letters, digits
 
 import numpy as np
@@ -109,24 +111,28 @@ def personal_spans(texts: list[str], field: SkipChain, sure: float = 0.5) -> lis
     """All spans of each text: patterned ones, and tokens elsewhere that the field is ``sure`` of."""
     graph, place, spans = clues(texts)
     chance = field.marginals(graph)
-    found = [[(a, kind, b, "pattern") for a, kind, b in own] for own in spans]
+    found, starts = [[] for _ in texts], [[a for a, _, _ in own] for own in spans]
+    reach = [list(accumulate((b for _, _, b in own), max, initial=0)) for own in spans]
     for i in np.flatnonzero(chance[:, 1:].max(1, initial=0) > sure).tolist():
         number, start, end = place[i].tolist()
         kind = int(chance[i, 1:].argmax())
         token = texts[number][start:end]
         start, end = start + len(token) - len(token.lstrip("([{<\"',;:")), end - len(token) + len(token.rstrip(")]}>\"'.,;:!?"))
         own = found[number]
-        if start < end and all(end <= a or b <= start for a, _, b, _ in own):
-            if own and own[-1][1] == kind and own[-1][3] == "field" and not texts[number][own[-1][2] : start].strip(" ().-"):
+        if start < end and reach[number][bisect_left(starts[number], end)] <= start:
+            if own and own[-1][1] == kind and not texts[number][own[-1][2] : start].strip(" ().-"):
                 start = own.pop()[0]
-            own.append((start, kind, end, "field"))
-    return [[{"kind": KINDS[k], "start": a, "end": b, "by": by} for a, k, b, by in sorted(own)] for own in found]
+            own.append((start, kind, end))
+    both = ([*((*s, "pattern") for s in own), *((*s, "field") for s in more)] for own, more in zip(spans, found))
+    return [[{"kind": KINDS[k], "start": a, "end": b, "by": by} for a, k, b, by in sorted(own)] for own in both]
 
 
 def training_texts(docs: DataFrame, rows: int = 3000, length: int = 20_000) -> list[str]:
     """At most ``rows`` texts of at most ``length`` characters with digits or ``@``, the same ones each time."""
-    usable = docs.select("text").where((F.length("text") <= length) & F.col("text").rlike("[0-9@]"))
-    return [r["text"] for r in usable.orderBy(F.xxhash64("text")).limit(rows).collect()]
+    usable = docs.select("text", F.xxhash64("text").alias("order")).where((F.length("text") <= length) & F.col("text").rlike("[0-9@]"))
+    last = usable.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
+    chosen = usable.where(F.col("order") <= F.lit(last)).limit(rows).collect()
+    return [r["text"] for r in sorted(chosen, key=lambda r: (r["order"], r["text"]))]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -100,12 +100,12 @@ def _subset(spelled, used: np.ndarray):
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 1500) -> pd.DataFrame:
     """At most ``rows`` documents of either label, the same ones each time, outside the held-out fold."""
-    known = (
-        docs.where(F.length("text").between(1, TRAINING_LENGTH)).select("doc_id", "text")
-        .join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").where(fold("doc_id") != 0)
-    )
-    order = F.xxhash64("doc_id", "text")
-    return pd.concat([known.where(F.col("toxic") == y).orderBy(order).limit(rows).toPandas() for y in (0, 1)], ignore_index=True)
+    usable = docs.where(F.length("text").between(1, TRAINING_LENGTH) & (fold("doc_id") != 0)).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("order"))
+    known = usable.drop("text").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
+    first = [known.where(F.col("toxic") == y).select("order", "toxic").distinct().orderBy("order").limit(rows) for y in (0, 1)]
+    # only the chosen texts leave the table
+    sample = usable.join(F.broadcast(first[0].union(first[1])), "order").dropDuplicates(["order", "toxic"]).toPandas()
+    return sample.sort_values(["toxic", "order"], ignore_index=True)[["doc_id", "text", "toxic"]]
 
 
 def toxicity_scores(docs: DataFrame, model: WindowClassifier) -> DataFrame:
