@@ -108,3 +108,10 @@ def test_event_id_formula(spark):
     got = E.with_event_id(df, "host_system_events").collect()[0].event_id
     want = hashlib.sha256(("host_system_events" + "2025-06-01 00:00:01" + "h" + "m" * 256).encode()).hexdigest()
     assert got == want
+
+
+def test_target_needs_white_space_after_the_verb_that_decides(spark):
+    rows = [("useradd[7]: new user bob, see passwd for details",), ("useradd -m bob",), ("see usermod x; passwd eve",), ("groupadd: x",), ("nothing",)]
+    df = spark.createDataFrame(rows, "message string").selectExpr("timestamp'2025-06-01' time", "'h' hostname", "message", "string(null) actor_name")
+    got = [(r.action, r.target_user) for r in E.linux_account_changes(df).collect()]
+    assert got == [("create", None), ("create", "bob"), ("password_change", "eve"), ("create", None)]

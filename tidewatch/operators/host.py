@@ -30,29 +30,13 @@ ROUTINE_SYSTEM_PRIVILEGES = [
     "SeSystemEnvironmentPrivilege", "SeUndockPrivilege", "SeManageVolumePrivilege",
 ]
 
-# What gives a secret away in shell history.
-PASSWORD_OPTIONS = ["-p", "--p", "-pass", "--pass", "-password", "--password"]
-TOKEN_STARTS = ["dapi", "sk-", "AKIA", "ghp_", "gho_", r"Bearer\s+"]
-SECRET_VARIABLES = ["SECRET", "KEY", "TOKEN", "PASS", "CRED", "AUTH"]
-DATABASE_SCHEMES = ["mysql", "postgres", "mongodb", "redis"]
-
-
-def _mask(before: str, secret: str, label: str = "***REDACTED***", after: str = "") -> tuple[str, str]:
-    """A replacement that keeps what stands before and after ``secret``."""
-    return f"({before}){secret}({after})", f"$1{label}$2"
-
-
-def _one_of(words: list[str]) -> str:
-    return f"(?:{'|'.join(words)})"
-
-
-# Applied in this order, each to every occurrence.
+# Secrets in shell history and what they become, applied in this order, each to every occurrence.
 SECRET_MASKS = [
-    _mask(_one_of(PASSWORD_OPTIONS) + r"[=\s]+", r"\S+"),
-    _mask(_one_of(TOKEN_STARTS), r"\S+"),
-    _mask(rf"(?i:export\s+\w*{_one_of(SECRET_VARIABLES)}\w*)\s*=\s*", ".*"),
-    _mask(_one_of(DATABASE_SCHEMES) + r"://\w+:", r"\S+", after="@"),
-    _mask(r"echo\s+[\"']?", r"[0-9A-Za-z/+]{40,}={0,2}", "***REDACTED_BASE64***"),
+    (r"(--?p(?:ass(?:word)?)?[=\s]+)\S+", "$1***REDACTED***"),
+    (r"(dapi|sk-|AKIA|ghp_|gho_|Bearer\s+)\S+", "$1***REDACTED***"),
+    (r"(?i)(export\s+\w*(?:SECRET|KEY|TOKEN|PASS|CRED|AUTH)\w*\s*=\s*).*", "$1***REDACTED***"),
+    (r"((?:mysql|postgres|mongodb|redis)://\w+:)\S+@", "$1***REDACTED***@"),
+    (r"(echo\s+[\"']?)[A-Za-z0-9+/]{40,}={0,2}", "$1***REDACTED_BASE64***"),
 ]
 
 HOST_EVENT_COLUMNS = [
@@ -144,7 +128,7 @@ def drop_windows_noise(raw: DataFrame) -> DataFrame:
     privileges = r"\s*".join(ROUTINE_SYSTEM_PRIVILEGES)
     routine = (
         (code == 4703)
-        & F.col("_raw").rlike(r"Security ID:\s*NT AUTHORITY.SYSTEM")
+        & F.col("_raw").rlike(r"Security ID:\s+NT AUTHORITY.SYSTEM")
         & F.col("_raw").rlike(privileges)
     )
     noise = is_security_channel() & F.coalesce(forwarder | routine, F.lit(False))

@@ -440,14 +440,14 @@ def alert_asset_context(spark: SparkSession, tables: str, now=REPORT_TIME) -> Da
 def denied_sources_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct sources of non-allowed flows per cloud and destination port.
 
-    A theta sketch per group is exact up to 4096 distinct sources and within
+    A theta sketch per group is exact up to 32,768 distinct sources and within
     a few percent beyond, and merges across partitions without a shuffle of
     the addresses themselves.
     """
     flows = union_flows(spark, tables).filter(~F.coalesce(F.col("action") == "Allowed", F.lit(False)))
     return flows.groupBy("cloud", "dst_port").agg(
         F.count(F.lit(1)).alias("flows"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("src_ip", 12)).cast("double").alias("approx_sources"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("src_ip", 15)).cast("double").alias("approx_sources"),
     )
 
 
