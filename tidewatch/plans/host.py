@@ -291,22 +291,27 @@ CLUSTERED_BY = {
 }
 
 
-def clustered_host_tables(spark: SparkSession, tables: str, run: str) -> dict[str, DataFrame]:
+def clustered_host_tables(
+    spark: SparkSession, tables: str, run: str, *, by_meaning_only: bool = False, file_bytes: int = CLUSTERED_FILE_BYTES
+) -> dict[str, DataFrame]:
     """Bring the nine host tables under ``run`` up to date and rewrite each by hour and host.
 
-    Small files are merged into ones of about 128 MB.  A rewrite is a new
-    version beside the old one, so a failed run loses nothing.
+    Small files are merged into ones of about ``file_bytes``.  A rewrite is a
+    new version beside the old one, so a failed run loses nothing.  With
+    ``by_meaning_only`` the five tables by log source are left out.
     """
     current = {name: run_silver(spark, tables, table, run) for table, name in CLUSTERED_NAMES.items()}
-    current |= {name: run_bronze(spark, tables, name, run) for name in BRONZE}
+    if not by_meaning_only:
+        current |= {name: run_bronze(spark, tables, name, run) for name in BRONZE}
     stored = {name: batch_paths_of(spark, run, table) for table, name in CLUSTERED_NAMES.items()}
     stored |= {name: [f"{run}/bronze/{name}"] for name in BRONZE}
     out = {}
     for name, rows in current.items():
-        files = 1 + stored_bytes(spark, stored[name]) // CLUSTERED_FILE_BYTES
+        files = 1 + stored_bytes(spark, stored[name]) // file_bytes
         hourly = rows.withColumn("hour", F.date_trunc("hour", F.col("time")))
         keys = ["hour", *CLUSTERED_BY.get(name, ["hostname"]), "time"]
-        path = write_clustered(hourly, f"{run}/clustered/{name}", keys, files)
+        looked_up = tuple(c for c in ("hostname", "source_ip") if c in rows.columns)
+        path = write_clustered(hourly, f"{run}/clustered/{name}", keys, files, looked_up)
         out[name] = spark.read.schema(hourly.schema).parquet(path).drop("hour")
     return out
 

@@ -7,15 +7,19 @@ several times.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..context import new_run_dir
 from ..functions.ids import sha256_hex
 from ..operators import host_events as E
 from ..operators import investigate as I
 from ..operators import inventory as C
 from .common import landed, materialize
-from .host import list_hosts, silver_tables
+from .host import CLUSTERED_NAMES, clustered_host_tables, list_hosts, silver_tables
 from .inventory import changes as config_changes
 from .inventory import inventory
 from .network import union_flows
@@ -27,13 +31,21 @@ TIMELINE_COLUMNS = [
 SCORED_COLUMNS = TIMELINE_COLUMNS + ["relevance_score", "identity_chain_id"]
 
 
+#: So many hosts or addresses are looked up by name in stored tables; above, only the time narrows a scan.
+LOOKED_UP = 500
+
+
 class Investigation:
-    """Shared inputs of the investigation views for one folder of tables."""
+    """Shared inputs of the investigation views for one folder of tables.
+
+    The host tables are derived from the raw logs, or taken from ``stored`` if they were written before.
+    """
 
-    def __init__(self, spark: SparkSession, tables: str):
+    def __init__(self, spark: SparkSession, tables: str, stored: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables = tables
-        self._silver = None
+        self._silver = stored
+        self._is_stored = stored is not None
         self._cache: dict[str, DataFrame] = {}
 
     def silver(self, name: str) -> DataFrame:
@@ -53,7 +65,31 @@ class Investigation:
         return self._cache[key]
 
     def triggers(self) -> DataFrame:
-        return self._memo("triggers", lambda: I.find_triggers(self.silver("authentications"), self.cases()))
+        return self._memo("triggers", lambda: I.find_triggers(self._from_suspects(self.silver("authentications")), self.cases()))
+
+    def _from_suspects(self, logins: DataFrame) -> DataFrame:
+        """Stored logins narrowed to the suspects' addresses, by which files can be skipped."""
+        if not self._is_stored:
+            return logins
+        suspects = self.cases().where("suspect_ip is not null").select("suspect_ip").distinct().limit(LOOKED_UP + 1).collect()
+        return logins.where(F.col("source_ip").isin([r[0] for r in suspects])) if len(suspects) <= LOOKED_UP else logins
+
+    def at_cases(self, rows: DataFrame) -> DataFrame:
+        """Stored host rows narrowed to the hosts and times of the cases.
+
+        The condition has only constants, so that Spark hands it to the scan, which then skips files and row
+        groups by their statistics and Bloom filters.  The exact match per case is still up to the caller.
+        """
+        if not self._is_stored:
+            return rows
+        spans = self._memo("case_spans", lambda: self.scope().where("host is not null").groupBy("host").agg(
+            F.min(F.unix_micros("window_start")).alias("first"), F.max(F.unix_micros("window_end")).alias("last")
+        ))
+        between = lambda first, last: F.col("time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        if spans.count() > LOOKED_UP:
+            return rows.where(between(*spans.agg(F.min("first"), F.max("last")).first()))
+        wanted = [(F.col("hostname") == r["host"]) & between(r["first"], r["last"]) for r in spans.collect()]
+        return rows.where(reduce(or_, wanted, F.lit(False)))
 
     def scope(self) -> DataFrame:
         return I.case_scope(self.cases(), self.triggers())
@@ -157,6 +193,7 @@ def activity_rows(inv: Investigation) -> DataFrame:
     scope = inv.scope().filter(F.col("host").isNotNull()).select("case_id", "host", "window_start", "window_end")
     rows = None
     for part in _host_rows(inv):
+        part = inv.at_cases(part)
         j = part.join(scope, part["hostname"] == scope["host"]).filter(
             (F.col("time") >= F.col("window_start")) & (F.col("time") <= F.col("window_end"))
         ).select(*TIMELINE_COLUMNS)
@@ -169,6 +206,17 @@ def activity_timeline(spark: SparkSession, tables: str) -> DataFrame:
     return Investigation(spark, tables).timeline()
 
 
+def case_events(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
+    """The rows of :func:`activity_timeline`, read from stored host tables instead of the raw logs.
+
+    New host events are added to the tables under ``run_dir`` first.  These are clustered by hour and host, so
+    that only the files that cover a case's host and time are read.
+    """
+    run = run_dir or new_run_dir(spark, "case_events")
+    stored = clustered_host_tables(spark, tables, run, by_meaning_only=True)
+    return Investigation(spark, tables, {table: stored[name] for table, name in CLUSTERED_NAMES.items()}).timeline()
+
+
 def score_rows(inv: Investigation) -> DataFrame:
     """Relevance score and identity-chain id for every timeline row."""
     t = inv.timeline()
