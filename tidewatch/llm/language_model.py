@@ -151,4 +151,4 @@ def document_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """Log-probability of every document; a fifth of them is held out of the counts."""
     docs = corpus_table(spark, tables, "documents")
     scores = text_log_probabilities(spark, docs, *train(spark, docs.where(fold("doc_id") != 1)))
-    return scores.withColumn("held_out", fold("doc_id") == 1)
+    return scores.select("doc_id", (fold("doc_id") == 1).alias("held_out"), *scores.columns[1:])
