@@ -7,9 +7,8 @@ from tidewatch.plans import host, investigate
 
 def scanned_rows(df):
     """Rows that came out of the file scans of ``df``, after files and row groups were skipped."""
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan()
-    leaves = plan.executedPlan().collectLeaves() if hasattr(plan, "executedPlan") else plan.collectLeaves()
+    df._jdf.collectToPython()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
 
 
