@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tidewatch.plans import host, investigate
+from tidewatch.plans import investigate
+from tidewatch.sources.sinks import write_clustered
 
 
 def scanned_rows(df):
@@ -19,12 +20,13 @@ def test_stored_tables_give_the_timeline(spark, tables, scratch):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
-def test_one_host_and_day_read_few_rows(spark, tables, scratch):
-    stored = host.clustered_host_tables(spark, tables, scratch, by_meaning_only=True, file_bytes=2_000)["host_authentications"]
-    assert len(stored.inputFiles()) >= 8
-    row = stored.where("hostname is not null").orderBy("time").first()
+def test_one_host_and_day_read_few_rows(spark, scratch):
+    hours = spark.range(30 * 24 * 20).select(
+        F.timestamp_seconds(1_748_736_000 + F.floor(F.col("id") / 20) * 3600).alias("time"), F.concat(F.lit("host-"), F.col("id") % 20).alias("hostname")
+    )
+    stored = spark.read.parquet(write_clustered(hours, scratch, ["time", "hostname"], 40, ("hostname",)))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    day = stored.where((F.col("hostname") == row.hostname) & F.col("time").between(F.lit(row.time), F.lit(row.time) + F.expr("INTERVAL 1 DAY")))
-    one_day = scanned_rows(day)
+    day = stored.where("hostname = 'host-7' and time >= '2025-06-09' and time < '2025-06-10'")
+    scanned, found = scanned_rows(day), day.count()
     spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert 0 < one_day <= stored.count() / 4
+    assert found == 24 and found <= scanned <= hours.count() / 8
