@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidewatch.context import configure_session
 from tidewatch.plans import investigate
 from tidewatch.sources.sinks import write_clustered
 
@@ -21,6 +22,7 @@ def test_stored_tables_give_the_timeline(spark, tables, scratch):
 
 
 def test_one_host_and_day_read_few_rows(spark, scratch):
+    configure_session(spark)
     hours = spark.range(30 * 24 * 20).select(
         F.timestamp_seconds(1_748_736_000 + F.floor(F.col("id") / 20) * 3600).alias("time"), F.concat(F.lit("host-"), F.col("id") % 20).alias("hostname")
     )

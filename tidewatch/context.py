@@ -18,8 +18,13 @@ _LOCAL_ROOT: dict[int, str] = {}
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Session settings every job relies on: UTC times, AQE, skew handling."""
+    """Session settings every job relies on: UTC times, AQE, skew handling.
+
+    Times are written as microseconds, since Parquet keeps no statistics to
+    skip files by for Spark's older default.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
