@@ -4,10 +4,11 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tidewatch.llm.language_model import ngram_codes, text_log_probabilities, token_hashes, train
+from tidewatch.llm import language_model
+from tidewatch.llm.language_model import text_log_probabilities
 
 WORDS = ["the", "of", "and", "cat", "dog", "sat", "on", "mat"]
 
@@ -28,47 +29,64 @@ def texts():
     return [*made, None, "", "The CAT", " \t"]
 
 
-def test_counts_and_base_score(spark, make_docs, texts):
-    docs = make_docs(texts)
-    learnt, size, model = train(spark, docs.where("doc_id % 5 != 1"))
-    tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "<end>"]
-    count = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in tokens(t))
-    total, got = count.total(), {r.doc_id: r for r in text_log_probabilities(spark, docs, learnt, size, model).collect()}
-    assert len(got) == len(texts) and size == len(count)
+def tokens_of(text):
+    return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "<end>"]
+
+
+def plain_model(texts, order):
+    """The chance of a word after some words, straight from lists of n-grams."""
+    grams = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        words = ["<end>", *tokens_of(text)]
+        for length in range(1, order + 1):
+            grams[length].update(tuple(words[i - length : i]) for i in range(max(length, 2), len(words) + 1))
+    fresh = [0, *((sum(n == 1 for n in g.values()) + 0.5) / (g.total() + 1) for g in grams[1:])]
+
+    def chance(before, word):
+        if not before:
+            n = grams[1][(word,)]
+            return (1 - fresh[1]) * n / grams[1].total() if n else fresh[1]
+        n, length = grams[len(before)][tuple(before)], len(before) + 1
+        fail = fresh[length] + (1 - fresh[length]) / (n + 1)
+        return (1 - fail) * grams[length][(*before, word)] / max(n, 1) + fail * chance(before[1:], word)
+
+    return grams, chance
+
+
+def test_scores_equal_a_plain_backoff_model(spark, make_docs, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 3000)
+    got = {r.doc_id: r for r in text_log_probabilities(spark, make_docs(texts), F.expr("doc_id % 5 != 1")).collect()}
+    grams, chance = plain_model([t for i, t in enumerate(texts) if i % 5 != 1], 3)
+    count, total = {w: n for (w,), n in grams[1].items()}, grams[1].total()
+    assert len(got) == len(texts)
     for i, t in enumerate(texts):
-        words = tokens(t)
-        base = sum(math.log10((count[w] + 0.5) / (total + 0.5 * (len(count) + 1))) for w in words)
-        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(count[w] > 0 for w in words), total)
+        words = tokens_of(t)
+        base = sum(math.log10((count.get(w, 0) + 0.5) / (total + 0.5 * (len(count) + 1))) for w in words)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in count for w in words), total)
         assert got[i].base_score == pytest.approx(base)
+        row = ["<end>", *words]
+        assert got[i].score == pytest.approx(sum(math.log10(chance(row[max(j - 2, 0) : j], row[j])) for j in range(1, len(row))))
     held_out = range(1, len(texts), 5)
     assert sum(got[i].score for i in held_out) > 0.8 * sum(got[i].base_score for i in held_out)
 
 
-def test_chances_after_every_state_add_up_to_one(spark, make_docs, texts):
-    table, size, model = train(spark, make_docs(texts), order=4)
-    rows = table.toPandas()
-    code = rows["code"].to_numpy().view(np.uint64)
-    by = np.argsort(code)
-    known, n, nexts = code[by], np.r_[rows["n"].to_numpy()[by], 0], np.r_[rows["nexts"].to_numpy()[by], 0]
-    words = np.unique(np.concatenate([token_hashes(t) for t in texts]))
-    assert len(words) == size
-    seen = [h[max(i - 3, 0) : i] for h in map(token_hashes, texts[:12]) for i in range(1, len(h))]
-    never = token_hashes("never seen")[1:-1]
-    for state in [*seen, never, np.r_[words[:1], never]]:
-        chances = [model.chances(ngram_codes(np.r_[state, w], 4), known, n, nexts)[-1] for w in [*words, never[0]]]
-        assert sum(chances) == pytest.approx(1)
+def test_chances_after_every_state_add_up_to_one(texts):
+    grams, chance = plain_model(texts, 3)
+    words = [w for (w,) in grams[1]]
+    for before in ([], ["<end>"], ["the"], ["<end>", "the"], ["cat", "sat"], ["never seen"], ["the", "never seen"]):
+        assert sum(chance(before, w) for w in [*words, "never seen"]) == pytest.approx(1)
 
 
 def test_rare_words_count_in_ngrams(spark, make_docs):
     texts = [f"first{i} second{i} third{i}" for i in range(3000)]
-    asked = make_docs(["first7 second7 third7", "first7 second8 third9"])
-    scores = {r.doc_id: r for r in text_log_probabilities(spark, asked, *train(spark, make_docs(texts))).collect()}
-    assert scores[0].base_score == pytest.approx(scores[1].base_score)
-    assert scores[0].score > scores[1].score + 3
+    docs = make_docs([*texts, "first7 second7 third7", "first7 second8 third9"])
+    scores = {r.doc_id: r for r in text_log_probabilities(spark, docs, F.col("doc_id") < 3000).collect()}
+    assert scores[3000].base_score == pytest.approx(scores[3001].base_score)
+    assert scores[3000].score > scores[3001].score + 1
 
 
 def test_nothing_to_learn_from(spark, make_docs):
     docs = make_docs(["a b", None])
-    rows = text_log_probabilities(spark, docs, *train(spark, docs.where("false"))).collect()
+    rows = text_log_probabilities(spark, docs, F.lit(False)).collect()
     assert sorted((r.n_tokens, r.n_known, r.base_score, r.score) for r in rows) == [(1, 0, 0, 0), (3, 0, 0, 0)]
-    assert text_log_probabilities(spark, docs.where("false"), *train(spark, docs)).count() == 0
+    assert text_log_probabilities(spark, docs.where("false"), F.lit(True)).count() == 0

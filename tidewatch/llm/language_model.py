@@ -1,4 +1,10 @@
-"""Log-probability of texts under a backoff language model, run as a weighted automaton."""
+"""Log-probability of texts under a backoff language model, run as a weighted automaton.
+
+Texts are dealt into blocks.  Each block sends its different n-grams, with their counts in the texts to learn
+from, to buckets of the code space; the buckets add up the counts of all blocks and send back only these, in the
+order asked.  So an n-gram crosses the network once for each block that has it, in a few bytes, and however
+common it is, its bucket gets one count a block.
+"""
 
 from __future__ import annotations
 
@@ -7,142 +13,169 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import corpus_table, fold, materialize
 
-END = np.uint64(xxhash.xxh64_intdigest(b""))  # no word is empty, so this stands for the end of a text
-DISCOUNT = 0.75
-#: Texts are scored in blocks of about so many bytes, each with the states and arcs of its own n-grams.
-BLOCK_BYTES = 4_000_000
+END = xxhash.xxh64_intdigest(b"")  # no word is empty, so this stands for the end of a text
+#: Texts are counted and scored in blocks of about so many bytes.
+BLOCK_BYTES = 8_000_000
+#: Codes of n-grams are so many bits longer than it takes to number all tokens: one in 2^16 may be taken for another.
+SPARE_BITS = 16
 
 
-def token_hashes(text: str | None) -> np.ndarray:
+def token_hashes(text: str | None) -> list[int]:
     """Hashes of the words (A-Z in lower case, parted by ASCII white space), between two end tokens."""
-    words = (text or "").encode().lower().split()
-    out = np.full(len(words) + 2, END)
-    out[1:-1] = [xxhash.xxh64_intdigest(w) for w in words]
-    return out
+    return [END, *map(xxhash.xxh64_intdigest, (text or "").encode().lower().split()), END]
 
 
-def ngram_codes(hashes: np.ndarray, order: int) -> list[np.ndarray]:
-    """Codes of the n-grams of one text, for each length up to ``order``, by their first token.
+@dataclass(frozen=True)
+class Arcs:
+    """The different n-grams of one length in a block, ordered by code.
 
-    The code of a single token is its hash; a longer one's comes from the code of its context and its last token.
+    ``last`` are the positions where they end, ``arc`` says which one ends there, and ``example`` is one
+    such position for each.
     """
-    codes = [hashes]
-    for length in range(1, order):
-        code = codes[-1][:-1]
-        code = (code ^ (code >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + hashes[length:]
-        code = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        codes.append(code ^ (code >> np.uint64(32)))
-    return codes
 
+    codes: np.ndarray
+    last: np.ndarray
+    arc: np.ndarray
+    example: np.ndarray
 
-@dataclass(frozen=True)
-class Automaton:
-    """States are contexts; arcs are n-grams; a failure arc leads to the shorter context.
 
-    The chance of a word after a context is its discounted share of the context's continuations, plus the
-    weight of the failure arc times its chance after the shorter context.  The shortest context has the
-    word counts, where words never seen share one class.  All chances after a context add up to 1.
+def arcs_of(texts: list[list[int]], order: int, bits: int) -> list[Arcs]:
+    """Arcs of the texts' n-grams for each length up to ``order``; the texts' tokens are numbered in one row.
 
-    States and arcs are rows ``(code, n, nexts)`` of a table: how often an n-gram occurs, and how many
-    different tokens follow it.
+    A text's first end token is only a context.  Words keep their whole hash as code, longer n-grams ``bits`` of it.
     """
+    tokens = np.fromiter((h for t in texts for h in t), np.uint64)
+    sizes = np.array([len(t) for t in texts])
+    depth = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    code, found = tokens, []
+    for length in range(1, order + 1):
+        if length > 1:
+            code = np.r_[code[:1], code[:-1]]
+            code = (code ^ (code >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + tokens
+            code = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            code ^= code >> np.uint64(32)
+        last = np.flatnonzero(depth >= max(length - 1, 1))
+        short = code[last] >> np.uint64(0 if length == 1 else 64 - bits)
+        codes, first, arc = np.unique(short, return_index=True, return_inverse=True)
+        found.append(Arcs(codes, last, arc, last[first]))
+    return found
 
-    order: int
-    tokens: int
-    unseen: float
-    discount: float
 
-    def chances(self, codes: list[np.ndarray], known: np.ndarray, n: np.ndarray, nexts: np.ndarray) -> np.ndarray:
-        """Chance of each token of a text after the first; ``codes`` are those of its n-grams.
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as all their lowest bytes, then all their next ones; the empty high bytes compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-        ``known`` has the n-grams of the table in order, at least those that occur in the text.  ``n`` and
-        ``nexts`` belong to them and have a 0 at their end for all others.
-        """
-        at = [look_up(known, c) for c in codes]
-        count = n[at[0][1:]]
-        chance = np.where(count > 0, (count - self.discount) / max(self.tokens, 1), self.unseen)
-        for length in range(1, self.order):
-            state, arc = at[length - 1][:-1], at[length]
-            total = np.maximum(n[state], 1)
-            share = np.maximum(n[arc] - DISCOUNT, 0) / total
-            fails = np.where(n[state] > 0, DISCOUNT * nexts[state] / total, 1)
-            chance[length - 1 :] = share + fails * chance[length - 1 :]
-        return chance
 
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
-def look_up(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Position of each of ``values`` in ``ordered``, -1 where it isn't there."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[at] == values, at, -1)
 
+@dataclass(frozen=True)
+class Automaton:
+    """States are contexts; arcs are n-grams; a failure arc leads to the context without its first word.
 
-def train(spark: SparkSession, docs: DataFrame, *, order: int = 3) -> tuple[DataFrame, int, Automaton]:
-    """States and arcs ``(code, n, nexts)`` of ``docs``, the number of different words, and the automaton.
-
-    Every n-gram of up to ``order`` words is counted and kept, so the table grows with the corpus; it stays
-    distributed.
+    ``fresh`` has, for each length of n-gram, the share of its occurrences that are the only one: how often a new
+    n-gram is to be expected.  A context seen ``n`` times gives its failure arc that share and, of the rest, one
+    part in ``n + 1``.  Words never seen share one class.  All chances after a context add up to 1.
     """
 
-    def count(batches):
-        for batch in batches:
-            texts = [ngram_codes(token_hashes(text), order) for text in batch["text"]]
-            for length in range(order):
-                # a text's first end token is only a context; its last one is counted
-                code = np.concatenate([t[length] if length else t[0][1:] for t in texts])
-                code, first, n = np.unique(code, return_index=True, return_counts=True)
-                context = np.concatenate([t[length - 1][:-1] for t in texts])[first] if length else None
-                yield pd.DataFrame({"code": code.view(np.int64), "context": pd.array(context.view(np.int64), "Int64") if length else None, "n": n})
-
-    counted = docs.select("text").mapInPandas(count, "code long, context long, n long")
-    grams = materialize(spark, counted.groupBy("code").agg(F.first("context").alias("context"), F.sum("n").alias("n")), "ngram-counts")
-    tokens, size, once, twice = grams.where("context is null").agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    nexts = grams.where("context is not null").groupBy(F.col("context").alias("code")).agg(F.count("*").alias("nexts"))
-    table = grams.select("code", "n").join(nexts, "code", "left").fillna(0, "nexts")
-    return materialize(spark, table, "language-model"), size, Automaton(order, tokens, discount * size / tokens if tokens else 1.0, discount)
-
-
-def text_log_probabilities(spark: SparkSession, docs: DataFrame, table: DataFrame, size: int, model: Automaton) -> DataFrame:
+    tokens: int
+    words: int
+    fresh: tuple[float, ...]
+
+    def weights(self, arcs: list[Arcs], counts: list[np.ndarray]) -> np.ndarray:
+        """Chance of every token but the texts' first ones, by position; 1 at these.
+
+        The weight of an arc is worked out once: its share of the state it leaves, plus the weight of that state's
+        failure arc times that of the arc for the same token after the shorter context.  Where the corpus lacks an
+        n-gram, only the failure arc is left.  A walk along a text then takes one arc a token, the longest there.
+        """
+        seen = counts[0] > 0
+        weight = np.where(seen, (1 - self.fresh[0]) * counts[0] / max(self.tokens, 1), self.fresh[0])
+        size = arcs[0].last[-1] + 1
+        chance, state = np.ones(size), np.zeros(size, np.int64)
+        chance[arcs[0].last] = weight[arcs[0].arc]
+        for length in range(1, len(arcs)):
+            shorter, longer = arcs[length - 1], arcs[length]
+            state[shorter.last] = counts[length - 1][shorter.arc]
+            if length == 1:  # a text's first token is the end of another one, and as frequent
+                state[np.setdiff1d(longer.last - 1, shorter.last)] = state[-1]
+            n = state[longer.example - 1]
+            fail = self.fresh[length] + (1 - self.fresh[length]) / (n + 1)
+            weight = (1 - fail) * counts[length] / np.maximum(n, 1) + fail * chance[longer.example]
+            chance[longer.last] = weight[longer.arc]
+        return chance
+
+
+def text_log_probabilities(spark: SparkSession, docs: DataFrame, learn: Column, *, order: int = 3) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
-    ``score`` is the log10 probability that ``model`` gives the text and its end; ``base_score`` is that of
-    the smoothed word counts alone.  Texts are dealt into blocks; each block asks ``table`` for the states and
-    arcs of its different n-grams and then runs its texts.  Null and empty texts are one end token.
+    The model has all n-grams of up to ``order`` words of the rows where ``learn`` holds.  ``score`` is the log10
+    probability that it gives the text and its end; ``base_score`` is that of the smoothed word counts alone.
+    Null and empty texts are one end token.  To score other texts than those to learn from, pass both in one table.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(total // BLOCK_BYTES + 1)).alias("block")
-    dealt = docs.select(block, "doc_id", "text")
+    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0]
+    blocks = total // BLOCK_BYTES + 1
+    buckets = blocks // 4 + 8
+    bits = min(64, total.bit_length() + SPARE_BITS)
+    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block")
+    dealt = docs.select(block, "doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
 
     def asked(texts: pd.DataFrame) -> pd.DataFrame:
-        code = np.unique(np.concatenate([c for t in texts["text"] for c in ngram_codes(token_hashes(t), model.order)]))
-        return pd.DataFrame({"block": texts["block"].iat[0], "code": code.view(np.int64)})
-
-    answers = dealt.groupBy("block").applyInPandas(asked, "block long, code long").join(table, "code")
-
-    def scored(texts: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
-        code = answer["code"].to_numpy(np.int64).view(np.uint64)
-        by = np.argsort(code)
-        code, n, nexts = code[by], *(np.r_[answer[c].to_numpy(np.int64)[by], 0] for c in ("n", "nexts"))
-        rows, scale = [], model.tokens + 0.5 * (size + 1)
-        for doc_id, text in zip(texts["doc_id"], texts["text"]):
-            codes = ngram_codes(token_hashes(text), model.order)
-            counts = n[look_up(code, codes[0][1:])]
-            base = float(np.log10((counts + 0.5) / scale).sum())
-            score = float(np.log10(model.chances(codes, code, n, nexts)).sum())
-            rows.append((doc_id, len(counts), int((counts > 0).sum()), model.tokens, base, score))
+        hashes, rows = [token_hashes(t) for t in texts["text"]], []
+        learnt = np.repeat(texts["learn"].to_numpy(bool), [len(h) for h in hashes])
+        for length, arcs in enumerate(arcs_of(hashes, order, bits), 1):
+            n = np.bincount(arcs.arc, learnt[arcs.last], len(arcs.codes))
+            width = 64 if length == 1 else bits
+            edges = np.array([(i << width) // buckets for i in range(1, buckets)], np.uint64)
+            cut = np.searchsorted(arcs.codes, edges)
+            for bucket, (codes, counts) in enumerate(zip(np.split(arcs.codes, cut), np.split(n, cut))):
+                if len(codes):
+                    rows.append((texts["block"].iat[0], length, bucket, pack(np.diff(codes, prepend=np.uint64(0))), pack(counts)))
+        return pd.DataFrame(rows, columns=["block", "length", "bucket", "steps", "counts"])
+
+    def added(asked: pd.DataFrame) -> pd.DataFrame:
+        steps = [np.cumsum(unpack(s), dtype=np.uint64) for s in asked["steps"]]
+        codes, at = np.unique(np.concatenate(steps), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpack(c) for c in asked["counts"]]), len(codes)).astype(np.int64)
+        answers = np.split(n[at], np.cumsum([len(s) for s in steps])[:-1])
+        out = asked[["block", "length", "bucket"]].assign(counts=[pack(a) for a in answers], total=0, known=0, once=0)
+        out.loc[out.index[0], ["total", "known", "once"]] = n.sum(), (n > 0).sum(), (n == 1).sum()
+        return out
+
+    requests = dealt.groupBy("block").applyInPandas(asked, "block long, length int, bucket int, steps binary, counts binary")
+    answers = requests.groupBy("length", "bucket").applyInPandas(
+        added, "block long, length int, bucket int, counts binary, total long, known long, once long"
+    )
+    answers = materialize(spark, answers, "ngram-counts")
+    sums = {r["length"]: r for r in answers.groupBy("length").agg(*(F.sum(c).alias(c) for c in ("total", "known", "once"))).collect()}
+    fresh = tuple((sums[i].once + 0.5) / (sums[i].total + 1) if i in sums and sums[i].total else 1.0 for i in range(1, order + 1))
+    model = Automaton(sums[1].total if sums else 0, sums[1].known if sums else 0, fresh)
+
+    def scored(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        hashes = [token_hashes(t) for t in texts["text"]]
+        arcs, answers = arcs_of(hashes, order, bits), answers.sort_values(["length", "bucket"])
+        counts = [
+            np.concatenate([np.zeros(0, np.int64), *(unpack(c).astype(np.int64) for c in answers["counts"][answers["length"] == i])])
+            for i in range(1, order + 1)
+        ]
+        n = np.zeros(arcs[0].last[-1] + 1, np.int64)
+        n[arcs[0].last] = counts[0][arcs[0].arc]
+        base = np.log10((n + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
+        score = np.log10(model.weights(arcs, counts))
+        rows, start = [], 0
+        for doc_id, tokens in zip(texts["doc_id"], hashes):
+            own = slice(start + 1, start := start + len(tokens))
+            rows.append((doc_id, len(tokens) - 1, int((n[own] > 0).sum()), model.tokens, float(base[own].sum()), float(score[own].sum())))
         return pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.select("block", "length", "bucket", "counts").groupBy("block")).applyInPandas(
         scored, f"doc_id {ids}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
@@ -150,5 +183,5 @@ def text_log_probabilities(spark: SparkSession, docs: DataFrame, table: DataFram
 def document_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """Log-probability of every document; a fifth of them is held out of the counts."""
     docs = corpus_table(spark, tables, "documents")
-    scores = text_log_probabilities(spark, docs, *train(spark, docs.where(fold("doc_id") != 1)))
+    scores = text_log_probabilities(spark, docs, fold("doc_id") != 1)
     return scores.select("doc_id", (fold("doc_id") == 1).alias("held_out"), *scores.columns[1:])
