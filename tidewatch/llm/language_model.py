@@ -25,9 +25,22 @@ BLOCK_BYTES = 8_000_000
 SPARE_BITS = 16
 
 
-def token_hashes(text: str | None) -> list[int]:
-    """Hashes of the words (A-Z in lower case, parted by ASCII white space), between two end tokens."""
-    return [END, *map(xxhash.xxh64_intdigest, (text or "").encode().lower().split()), END]
+class WordHashes(dict):
+    """Hashes of words, worked out once for each different word."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
+def token_hashes(texts: pd.Series) -> list[np.ndarray]:
+    """Hashes of each text's words (A-Z in lower case, parted by ASCII white space), between two end tokens."""
+    known, out = WordHashes(), []
+    for text in texts:
+        words = (text or "").encode().lower().split()
+        out.append(np.full(len(words) + 2, END, np.uint64))
+        out[-1][1:-1] = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    return out
 
 
 @dataclass(frozen=True)
@@ -44,12 +57,12 @@ class Arcs:
     example: np.ndarray
 
 
-def arcs_of(texts: list[list[int]], order: int, bits: int) -> list[Arcs]:
+def arcs_of(texts: list[np.ndarray], order: int, bits: int) -> list[Arcs]:
     """Arcs of the texts' n-grams for each length up to ``order``; the texts' tokens are numbered in one row.
 
     A text's first end token is only a context.  Words keep their whole hash as code, longer n-grams ``bits`` of it.
     """
-    tokens = np.fromiter((h for t in texts for h in t), np.uint64)
+    tokens = np.concatenate(texts)
     sizes = np.array([len(t) for t in texts])
     depth = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     code, found = tokens, []
@@ -59,10 +72,12 @@ def arcs_of(texts: list[list[int]], order: int, bits: int) -> list[Arcs]:
             code = (code ^ (code >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + tokens
             code = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
             code ^= code >> np.uint64(32)
-        last = np.flatnonzero(depth >= max(length - 1, 1))
+        last = np.flatnonzero(depth >= max(length - 1, 1)).astype(np.int32)
         short = code[last] >> np.uint64(0 if length == 1 else 64 - bits)
-        codes, first, arc = np.unique(short, return_index=True, return_inverse=True)
-        found.append(Arcs(codes, last, arc, last[first]))
+        codes, arc = np.unique(short, return_inverse=True)
+        example = np.empty(len(codes), np.int32)
+        example[arc] = last
+        found.append(Arcs(codes, last, arc.astype(np.int32), example))
     return found
 
 
@@ -127,7 +142,7 @@ def text_log_probabilities(spark: SparkSession, docs: DataFrame, learn: Column,
     dealt = docs.select(block, "doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
 
     def asked(texts: pd.DataFrame) -> pd.DataFrame:
-        hashes, rows = [token_hashes(t) for t in texts["text"]], []
+        hashes, rows = token_hashes(texts["text"]), []
         learnt = np.repeat(texts["learn"].to_numpy(bool), [len(h) for h in hashes])
         for length, arcs in enumerate(arcs_of(hashes, order, bits), 1):
             n = np.bincount(arcs.arc, learnt[arcs.last], len(arcs.codes))
@@ -158,7 +173,7 @@ def text_log_probabilities(spark: SparkSession, docs: DataFrame, learn: Column,
     model = Automaton(sums[1].total if sums else 0, sums[1].known if sums else 0, fresh)
 
     def scored(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        hashes = [token_hashes(t) for t in texts["text"]]
+        hashes = token_hashes(texts["text"])
         arcs, answers = arcs_of(hashes, order, bits), answers.sort_values(["length", "bucket"])
         counts = [
             np.concatenate([np.zeros(0, np.int64), *(unpack(c).astype(np.int64) for c in answers["counts"][answers["length"] == i])])
