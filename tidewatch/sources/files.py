@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def ingest_json(
@@ -100,3 +101,31 @@ def read_evolving(spark: SparkSession, target: str) -> DataFrame:
     from ..streaming.versions import batch_paths
 
     return spark.read.option("mergeSchema", "true").parquet(*batch_paths(spark, target))
+
+
+def append_new_json(target: str, columns: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler landing the JSON files that a batch of :func:`new_files` names, with all their fields.
+
+    ``columns`` are typed as declared and always there; other fields are taken as found, plain values as text, and
+    become columns of the table when they first appear.  Adds ``source_file`` and ``ingested_at``.
+    """
+    append = append_evolving(target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        files = [row.path for row in batch.select("path").collect()]
+        reader = spark.read.option("primitivesAsString", "true")
+        declared = spark.createDataFrame([], columns).schema
+        found = [f for f in reader.json(files).schema if f.name not in declared.names] if files else []
+        if files:
+            records = reader.schema(StructType([*declared, *found])).json(files)
+            append(records.withColumns({"source_file": F.col("_metadata.file_path"), "ingested_at": F.current_timestamp()}), batch_id)
+
+    return write
+
+
+def new_files(spark: SparkSession, path: str, files_a_batch: int = 1000) -> DataFrame:
+    """Stream the names of files under ``path``, a bounded number in each batch, without their content."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = reader.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_a_batch)
+    return reader.load(path).select("path")
