@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from tidewatch.operators.host_events import ROUTINE_PROGRAMS
+from tidewatch.operators.investigate import login_links
 from tidewatch.plans import investigate as V
 
 
@@ -83,3 +84,15 @@ def test_relevance_scores(spark, triggered):
     )
     got = {int(r.event_id): (r.relevance_score, r.identity_chain_id is not None) for r in V.score_rows(case).collect()}
     assert got == {i: (row[-1] if triggered else 50, triggered and row[2] in ("ana", "root")) for i, row in enumerate(rows)}
+
+
+def test_logins_and_escalations_link_addresses_and_users(spark):
+    rows = [
+        (1, "web", "ann", "203.0.113.5", "login"), (1, "web", "ann", "203.0.113.5", "login"), (1, "web", "ann", "", "escalation"),
+        (1, "web", "root", "", "escalation"), (1, "web", "bob", "", "login"), (1, "web", None, "203.0.113.5", "login"),
+        (1, "web", "eve", "203.0.113.6", "failed_login"),
+    ]
+    auths = spark.createDataFrame(rows, "case_id long, hostname string, user string, source_ip string, action string")
+    assert sorted(map(tuple, login_links(auths).collect())) == [
+        (1, "ip:203.0.113.5", "user:ann@web", "login"), (1, "user:ann@web", "user:root@web", "escalation"),
+    ]

@@ -223,3 +223,19 @@ def port_label(port: Column) -> Column:
     for p, name in reversed(list(PORT_LABELS.items())):
         out = F.when(port == p, F.lit(name)).otherwise(out)
     return out
+
+
+def login_links(auths: DataFrame) -> DataFrame:
+    """Edges ``(case_id, src, dst, edge_type)``: from the address of a login to its user, from an escalating user to root.
+
+    ``auths`` are authentication rows with their ``case_id``; users are told apart by host.
+    """
+    user_node = lambda name: F.concat(F.lit("user:"), name, F.lit("@"), F.col("hostname"))
+    login = (F.col("action") == "login") & (F.coalesce("source_ip", F.lit("")) != "")
+    escalation = (F.col("action") == "escalation") & (F.col("user") != "root")
+    return auths.filter(F.col("user").isNotNull() & (login | escalation)).select(
+        "case_id",
+        F.when(login, F.concat(F.lit("ip:"), "source_ip")).otherwise(user_node(F.col("user"))).alias("src"),
+        F.when(login, user_node(F.col("user"))).otherwise(user_node(F.lit("root"))).alias("dst"),
+        F.col("action").alias("edge_type"),
+    ).distinct()

@@ -585,18 +585,24 @@ def host_timeline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def host_graph(spark: SparkSession, tables: str) -> DataFrame:
-    """Per case host: host, user, SSH target, remote IP, port and denied-summary nodes with typed edges."""
+    """Per case host: host, user, SSH target, remote IP, port and denied-summary nodes with typed edges.
+
+    Users are those with commands, logins from an address or escalations; the weight counts their commands.
+    """
     inv = Investigation(spark, tables)
     ch = case_hosts(inv)
-    procs = inv.silver("processes").join(ch, "hostname").filter(
+    in_case = lambda df: df.join(ch, "hostname").filter(
         (F.col("time") >= F.col("window_start")) & (F.col("time") <= F.col("window_end"))
     )
+    procs = in_case(inv.silver("processes"))
+    logins = materialize(spark, I.login_links(in_case(inv.silver("authentications"))), "login_links")
+    named = logins.select("case_id", F.explode(F.array("src", "dst")).alias("_id")).filter(F.col("_id").startswith("user:"))
+    known = named.select("case_id", F.regexp_extract("_id", "@([^@]*)$", 1).alias("hostname"), F.regexp_extract("_id", "^user:(.*)@", 1).alias("user"))
     host_nodes = ch.select("case_id", F.concat(F.lit("host:"), "hostname").alias("node_id"),
                            F.lit("host").alias("node_type"), F.col("hostname").alias("label"),
                            F.lit(30).alias("weight"), F.lit(False).alias("in_chain")).distinct()
-    users = procs.filter(F.col("user").isNotNull()).groupBy("case_id", "hostname", "user").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    commands = procs.filter(F.col("user").isNotNull()).select("case_id", "hostname", "user", F.lit(1).alias("_n"))
+    users = commands.unionByName(known.withColumn("_n", F.lit(0))).groupBy("case_id", "hostname", "user").agg(F.sum("_n").alias("_n"))
     user_nodes = users.select("case_id", F.concat(F.lit("user:"), "user", F.lit("@"), "hostname").alias("node_id"),
                               F.lit("user").alias("node_type"), F.col("user").alias("label"),
                               F.least(F.lit(40), F.lit(15) + F.col("_n")).alias("weight"), F.lit(False).alias("in_chain"))
@@ -607,7 +613,8 @@ def host_graph(spark: SparkSession, tables: str) -> DataFrame:
                                F.lit("ssh_target").alias("node_type"), F.col("ssh_target").alias("label"),
                                F.lit(20).alias("weight"), F.lit(False).alias("in_chain")).distinct()
     allowed = with_remote_side(connection_groups(inv), _host_addresses(inv))
-    remote = allowed.select("case_id", F.concat(F.lit("ip:"), "remote_ip").alias("node_id"),
+    sources = logins.filter("edge_type = 'login'").select("case_id", F.expr("substring(src, 4)").alias("remote_ip"))
+    remote = allowed.select("case_id", "remote_ip").unionByName(sources).select("case_id", F.concat(F.lit("ip:"), "remote_ip").alias("node_id"),
                             F.lit("remote_ip").alias("node_type"), F.col("remote_ip").alias("label"),
                             F.lit(15).alias("weight"), F.lit(False).alias("in_chain")).distinct()
     ports = allowed.select("case_id", F.concat(F.lit("port:"), F.col("dst_port").cast("string")).alias("node_id"),
@@ -638,7 +645,7 @@ def host_graph(spark: SparkSession, tables: str) -> DataFrame:
     e_denied = denied.join(ch.select("case_id", "hostname").distinct(), "case_id").select(
         "case_id", F.col("node_id").alias("src"), F.concat(F.lit("host:"), "hostname").alias("dst"),
         F.lit("denied").alias("edge_type"))
-    edges = e_user.unionByName(e_ssh).unionByName(e_ip_port).unionByName(e_port_host).unionByName(e_denied)
+    edges = e_user.unionByName(e_ssh).unionByName(e_ip_port).unionByName(e_port_host).unionByName(e_denied).unionByName(logins)
     return _nodes(nodes).unionByName(_edges(edges)).select(*GRAPH_COLUMNS)
 
 
