@@ -3,7 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidewatch.operators import alerts as A
-from tidewatch.plans.network import written_hits
+from tidewatch.plans.network import alerts_among, written_hits
 
 NOW = datetime(2025, 7, 1)
 FLOW_SCHEMA = (
@@ -111,6 +111,28 @@ def test_flows_are_not_shuffled_for_few_matching_addresses(spark):
     assert [(h.dst_ip, h.ioc_id) for h in hits.collect()] == [("203.0.113.7", "a")]
 
 
+def test_alerts_of_flows_in_many_ranges_are_not_shuffled(spark):
+    rows = [flow("10.0.0.1", "203.0.113.7", 443)] * 2 + [flow("10.0.0.1", "203.0.113.8", 443), flow(None, "203.0.113.7", 80)]
+    flows = spark.createDataFrame(rows, FLOW_SCHEMA)
+    iocs = spark.createDataFrame([ioc(str(n), f"203.0.0.0/{n}", "203.0.0.0", n) for n in range(8, 17)], IOC_SCHEMA)
+    alerts = alerts_among(spark, flows, iocs, NOW)
+    assert "hashpartitioning" not in alerts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((a.observable_id, a.dst_ip, a.flow_count) for a in alerts.collect()) == sorted(
+        (str(n), "203.0.113.7", 2) for n in range(8, 17)
+    )
+
+
+def test_totals_count_a_flow_once_when_both_sides_match(spark):
+    rows = [flow("203.0.113.7", "203.0.113.8", 443)] * 2 + [flow("203.0.113.7", "203.0.113.8", 443, instance=None)]
+    flows = spark.createDataFrame(rows, FLOW_SCHEMA)
+    iocs = spark.createDataFrame([ioc("a", "203.0.0.0/16", "203.0.0.0", 16), ioc("b", "203.0.113.8", "203.0.113.8", 32, port=80)], IOC_SCHEMA)
+    matching = A.matching_addresses(flows, iocs, NOW)
+    totals = A.alert_totals(A.contacts_at(flows, matching), matching)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(alert_id" not in plan and "_flow#" not in plan
+    assert sorted((t.ioc_id, t.flow_count, t.total_bytes) for t in totals.collect()) == [("a", 1, 100), ("a", 1, 100), ("a", 2, 200)]
+
+
 def test_alerts_expire_with_their_indicator(spark):
     alerts = spark.createDataFrame(
         [("x", "ti_network", "Active", "gone"), ("x", "ti_network", "Active", "gone"), ("y", "ti_network", "Active", "a"),

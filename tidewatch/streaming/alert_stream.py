@@ -30,19 +30,10 @@ COUNTER_SCHEMA = (
 def alert_deltas(flows: DataFrame, iocs: DataFrame, now) -> DataFrame:
     """Per alert id: flows (each counted once), byte and packet sums, first and last time."""
     matching = materialize(flows.sparkSession, A.matching_addresses(flows, iocs, now), "matching_addresses")
-    tagged = flows.withColumn("_flow", F.monotonically_increasing_id())
-    hits = A.alert_key(A.hits_at(tagged, matching, carry=["_flow"]))
-    once = hits.dropDuplicates(["alert_id", "_flow"])
-    return once.groupBy("alert_id", "ioc_value", "ioc_id", "feed_name").agg(
-        F.count(F.lit(1)).alias("flow_count"),
-        F.sum("bytes").alias("total_bytes"),
-        F.sum("packets").alias("total_packets"),
-        F.min("time").alias("first_seen_at"),
-        F.max("time").alias("last_seen_at"),
-    ).select(
-        "alert_id", F.col("ioc_value").alias("observable_value"), F.col("ioc_id").alias("observable_id"),
-        "feed_name", "flow_count", "total_bytes", "total_packets", "first_seen_at", "last_seen_at",
-    )
+    contacts = materialize(flows.sparkSession, A.contacts_at(flows, matching), "alert_contacts")
+    return A.alert_totals(contacts, matching).withColumnsRenamed(
+        {"ioc_value": "observable_value", "ioc_id": "observable_id"}
+    ).select(*COUNTER_COLUMNS)
 
 
 def merge_counters(state: DataFrame, delta: DataFrame) -> DataFrame:
