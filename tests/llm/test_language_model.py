@@ -1,9 +1,11 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,14 @@ def test_nothing_to_learn_from(spark, make_docs):
     rows = text_log_probabilities(spark, docs, F.lit(False)).collect()
     assert sorted((r.n_tokens, r.n_known, r.base_score, r.score) for r in rows) == [(1, 0, 0, 0), (3, 0, 0, 0)]
     assert text_log_probabilities(spark, docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_ngrams_of_a_block_take_little_memory():
+    tokens = np.random.default_rng(3).integers(0, 50_000, 300_000).astype(np.uint64)
+    tracemalloc.start()
+    for arcs in language_model.arcs_of([tokens], 3, 40):
+        assert np.array_equal(arcs.arc[np.searchsorted(arcs.last, arcs.example)], np.arange(len(arcs.codes)))
+        del arcs
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 85 * len(tokens)

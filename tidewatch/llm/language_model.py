@@ -8,6 +8,7 @@ common it is, its bucket gets one count a block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,15 +58,29 @@ class Arcs:
     example: np.ndarray
 
 
-def arcs_of(texts: list[np.ndarray], order: int, bits: int) -> list[Arcs]:
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and which one each value is; in half the memory that ``np.unique`` takes."""
+    order = np.argsort(values).astype(np.int32)
+    ordered = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    ordered, which = ordered[first], np.empty(len(values), np.int32)
+    which[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return ordered, which
+
+
+def arcs_of(texts: list[np.ndarray], order: int, bits: int) -> Iterator[Arcs]:
     """Arcs of the texts' n-grams for each length up to ``order``; the texts' tokens are numbered in one row.
 
+    They come one length at a time, so that a reader need not hold them all.
+
     A text's first end token is only a context.  Words keep their whole hash as code, longer n-grams ``bits`` of it.
     """
     tokens = np.concatenate(texts)
     sizes = np.array([len(t) for t in texts])
-    depth = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    code, found = tokens, []
+    depth = np.arange(len(tokens), dtype=np.int32)
+    depth -= np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
+    code = tokens
     for length in range(1, order + 1):
         if length > 1:
             code = np.r_[code[:1], code[:-1]]
@@ -74,11 +89,11 @@ def arcs_of(texts: list[np.ndarray], order: int, bits: int) -> list[Arcs]:
             code ^= code >> np.uint64(32)
         last = np.flatnonzero(depth >= max(length - 1, 1)).astype(np.int32)
         short = code[last] >> np.uint64(0 if length == 1 else 64 - bits)
-        codes, arc = np.unique(short, return_inverse=True)
+        codes, arc = numbered(short)
         example = np.empty(len(codes), np.int32)
         example[arc] = last
-        found.append(Arcs(codes, last, arc.astype(np.int32), example))
-    return found
+        del short
+        yield Arcs(codes, last, arc, example)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -174,7 +189,7 @@ def text_log_probabilities(spark: SparkSession, docs: DataFrame, learn: Column,
 
     def scored(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         hashes = token_hashes(texts["text"])
-        arcs, answers = arcs_of(hashes, order, bits), answers.sort_values(["length", "bucket"])
+        arcs, answers = list(arcs_of(hashes, order, bits)), answers.sort_values(["length", "bucket"])
         counts = [
             np.concatenate([np.zeros(0, np.int64), *(unpack(c).astype(np.int64) for c in answers["counts"][answers["length"] == i])])
             for i in range(1, order + 1)
