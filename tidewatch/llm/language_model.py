@@ -171,10 +171,14 @@ def text_log_probabilities(spark: SparkSession, docs: DataFrame, learn: Column,
 
     def added(asked: pd.DataFrame) -> pd.DataFrame:
         steps = [np.cumsum(unpack(s), dtype=np.uint64) for s in asked["steps"]]
-        codes, at = np.unique(np.concatenate(steps), return_inverse=True)
-        n = np.bincount(at, np.concatenate([unpack(c) for c in asked["counts"]]), len(codes)).astype(np.int64)
-        answers = np.split(n[at], np.cumsum([len(s) for s in steps])[:-1])
-        out = asked[["block", "length", "bucket"]].assign(counts=[pack(a) for a in answers], total=0, known=0, once=0)
+        ends = np.cumsum([len(s) for s in steps])[:-1]
+        steps = np.concatenate(steps)
+        codes, at = numbered(steps)
+        n, parts = np.zeros(len(codes), np.int64), np.split(at, ends)
+        del steps, codes
+        for part, counts in zip(parts, asked["counts"]):  # a block asks for an n-gram once
+            n[part] += unpack(counts).astype(np.int64)
+        out = asked[["block", "length", "bucket"]].assign(counts=[pack(n[part]) for part in parts], total=0, known=0, once=0)
         out.loc[out.index[0], ["total", "known", "once"]] = n.sum(), (n > 0).sum(), (n == 1).sum()
         return out
 
