@@ -103,3 +103,23 @@ def test_ngrams_of_a_block_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 85 * len(tokens)
+
+
+def test_packed_numbers_take_as_few_bytes_as_the_largest_needs():
+    for values, width in (([], 1), ([0, 3, 255] * 100, 1), ([256, 1], 2), ([2**40, 7, 0], 6), ([2**64 - 1, 5], 8)):
+        values = np.array(values, np.uint64)
+        packed = language_model.pack(values)
+        assert len(packed) == 1 + width * len(values)
+        assert np.array_equal(language_model.unpack(packed), values)
+
+
+def test_a_bucket_adds_up_no_more_than_a_block_has(spark, make_docs, monkeypatch):
+    r, write, written = random.Random(6), language_model.materialize, []
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(language_model, "materialize", lambda *a: written.append(write(*a)) or written[-1])
+    text_log_probabilities(spark, make_docs([" ".join(f"w{r.randrange(10**6)}" for _ in range(30)) for _ in range(660)]), F.lit(True))
+    longest = [(a.block, a.bucket, len(language_model.unpack(a.counts))) for a in written[0].where("length = 3").collect()]
+    in_bucket = Counter()
+    for _, bucket, n in longest:
+        in_bucket[bucket] += n
+    assert max(in_bucket.values()) < 1.5 * in_bucket.total() / len({block for block, _, _ in longest})

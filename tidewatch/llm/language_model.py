@@ -97,12 +97,16 @@ def arcs_of(texts: list[np.ndarray], order: int, bits: int) -> Iterator[Arcs]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers as all their lowest bytes, then all their next ones; the empty high bytes compress to nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """How many bytes the largest of these whole numbers takes, then all their lowest bytes, all their next ones and so on."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    low = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((low.shape[1], 8), np.uint8)
+    values[:, : data[0]] = low.T
+    return values.view("<u8").ravel()
 
 
 @dataclass(frozen=True)
@@ -151,7 +155,7 @@ def text_log_probabilities(spark: SparkSession, docs: DataFrame, learn: Column,
     """
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0]
     blocks = total // BLOCK_BYTES + 1
-    buckets = blocks // 4 + 8
+    buckets = blocks + 8  # so a bucket adds up no more n-grams at once than a block has
     bits = min(64, total.bit_length() + SPARE_BITS)
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block")
     dealt = docs.select(block, "doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -162,11 +166,11 @@ def text_log_probabilities(spark: SparkSession, docs: DataFrame, learn: Column,
         for length, arcs in enumerate(arcs_of(hashes, order, bits), 1):
             n = np.bincount(arcs.arc, learnt[arcs.last], len(arcs.codes))
             width = 64 if length == 1 else bits
-            edges = np.array([(i << width) // buckets for i in range(1, buckets)], np.uint64)
-            cut = np.searchsorted(arcs.codes, edges)
+            starts = np.array([(i << width) // buckets for i in range(buckets)], np.uint64)
+            cut = np.searchsorted(arcs.codes, starts[1:])
             for bucket, (codes, counts) in enumerate(zip(np.split(arcs.codes, cut), np.split(n, cut))):
-                if len(codes):
-                    rows.append((texts["block"].iat[0], length, bucket, pack(np.diff(codes, prepend=np.uint64(0))), pack(counts)))
+                if len(codes):  # the first step leads from the start of the bucket
+                    rows.append((texts["block"].iat[0], length, bucket, pack(np.diff(codes, prepend=starts[bucket])), pack(counts)))
         return pd.DataFrame(rows, columns=["block", "length", "bucket", "steps", "counts"])
 
     def added(asked: pd.DataFrame) -> pd.DataFrame:
