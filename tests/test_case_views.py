@@ -96,3 +96,23 @@ def test_logins_and_escalations_link_addresses_and_users(spark):
     assert sorted(map(tuple, login_links(auths).collect())) == [
         (1, "ip:203.0.113.5", "user:ann@web", "login"), (1, "user:ann@web", "user:root@web", "escalation"),
     ]
+
+
+def test_a_busy_case_address_does_not_gather_its_flows(spark, monkeypatch):
+    make = spark.createDataFrame
+    case = GivenCase(
+        spark,
+        cases=make([(1, "web", at(2), at(23)), (2, "web", at(0), at(2)), (3, "gone", at(0), at(23))],
+                   "case_id long, hostname string, window_start timestamp, window_end timestamp"),
+        host_ips=make([("web", "10.0.0.1"), ("web", "10.0.0.2"), ("web", "10.0.0.1"), ("web", None)], "hostname string, ip string"),
+    )
+    flows = [("aws", at(2), "10.0.0.1", "10.0.0.2"), ("aws", at(3), "192.0.2.7", "10.0.0.1"), ("aws", at(3), "192.0.2.7", "10.0.0.1"),
+             ("gcp", at(1), "10.0.0.2", "192.0.2.7"), ("aws", at(4), "192.0.2.7", "192.0.2.8"), ("aws", None, "10.0.0.1", None)]
+    flows = make([(*f, 22, "Allowed", 1, 1) for f in flows],
+                 "cloud string, time timestamp, src_ip string, dst_ip string, dst_port int, action string, bytes long, packets long")
+    monkeypatch.setattr(V, "union_flows", lambda spark, tables: flows)
+    found = V.case_flows(case)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.case_id, r.time, r.src_ip) for r in found.collect()) == [
+        (1, at(2), "10.0.0.1"), (1, at(3), "192.0.2.7"), (1, at(3), "192.0.2.7"), (2, at(1), "10.0.0.2"), (2, at(2), "10.0.0.1"),
+    ]
