@@ -142,3 +142,20 @@ def test_alerts_expire_with_their_indicator(spark):
     iocs = spark.createDataFrame([ioc("a", "203.0.0.0/16", "203.0.0.0", 16)], IOC_SCHEMA)
     got = {(r.alert_id, r.status, r.would_expire) for r in A.expire_alerts(alerts, iocs).collect()}
     assert got == {("x", "Expired", 1), ("y", "Active", 1), ("z", "Resolved", 1), ("w", "Active", 1)}
+
+
+def test_triage_counts_distinct_neighbours_without_shuffling_alerts(spark, scratch):
+    schema = (
+        "alert_id string, instance_uid string, observable_id string, severity string, action string, flow_direction string, "
+        "flow_count long, total_bytes long, matched_direction string, title string, match_type string, confidence_score int"
+    )
+    rest = ("High", "Denied", "ingress", 2, 10, "src", "t", "exact", 2)
+    pairs = [("a", "i-1", "x"), ("b", "i-1", "y"), ("c", "i-2", "z"), ("c", "i-2", "z"), ("d", "i-3", "w"), ("e", "i-4", "w"), ("f", None, "v"), ("g", None, "u")]
+    alerts = spark.createDataFrame([(*pair, *rest) for pair in pairs], schema)
+    for key, other in (("instance_uid", "observable_id"), ("observable_id", "instance_uid")):
+        A.shared_between(alerts, key, other).write.parquet(f"{scratch}/{key}")
+    triaged = A.triage_alerts(alerts, spark.read.parquet(f"{scratch}/instance_uid"), spark.read.parquet(f"{scratch}/observable_id"))
+    assert "hashpartitioning" not in triaged._jdf.queryExecution().executedPlan().toString()
+    assert sorted({(a.alert_id, a.escalate) for a in triaged.collect()}) == [
+        ("a", True), ("b", True), ("c", False), ("d", True), ("e", True), ("f", False), ("g", False)
+    ]
