@@ -2,6 +2,7 @@ from datetime import datetime
 
 from tidewatch.operators import investigate as I
 from tidewatch.operators import inventory as C
+from tidewatch.plans.common import landed
 
 T = datetime(2025, 6, 1, 12)
 
@@ -72,3 +73,9 @@ def test_instance_attributes_both_shapes(spark):
     got = {r.instance_id: (r.state, r.iam_instance_profile_arn, r.private_dns_name)
            for r in C.instance_attributes(df).collect()}
     assert got == {"i-1": ("running", "p", ""), "i-2": ("running", "p", None), "i-3": (None, None, None)}
+
+
+def test_tasks_sort_small_partitions_of_landed_tables(spark, scratch):
+    spark.createDataFrame([(1,)], "case_id long").write.parquet(f"{scratch}/cases.parquet")
+    assert landed(spark, scratch, "cases").count() == 1
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
