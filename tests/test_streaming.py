@@ -63,6 +63,12 @@ def test_delivery_retries_failed_publish(spark, scratch):
     assert third.count() == 3
 
 
+def test_outbox_alone_holds_the_receipts(spark, scratch):
+    ledger = delivery.forward_alerts(_alerts(spark), f"{scratch}/ledger", f"{scratch}/outbox", network.REPORT_TIME)
+    assert sorted((r.alert_id, r.message_id is None) for r in ledger.collect()) == [("a0", False), ("a1", False), ("a2", False)]
+    assert os.listdir(f"{scratch}/outbox") == ["batch_id=0"]
+
+
 def test_cycle_delivers_once(spark, tables, scratch):
     run = os.path.join(scratch, "cycle")
     first = network.flow_alert_cycle(spark, tables, run_dir=run)
