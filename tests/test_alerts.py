@@ -3,6 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidewatch.operators import alerts as A
+from tidewatch.plans import network
 from tidewatch.plans.network import alerts_among, written_hits
 
 NOW = datetime(2025, 7, 1)
@@ -159,3 +160,21 @@ def test_triage_counts_distinct_neighbours_without_shuffling_alerts(spark, scrat
     assert sorted({(a.alert_id, a.escalate) for a in triaged.collect()}) == [
         ("a", True), ("b", True), ("c", False), ("d", True), ("e", True), ("f", False), ("g", False)
     ]
+
+
+def test_pivots_join_instances_without_shuffling_alerts_by_them(spark, monkeypatch):
+    iocs = [("aa", "203.0.113.7", "ipsum"), ("bb", "203.0.113.7", "feodo_tracker"), ("cc", "203.0.113.8", "ipsum")]
+    table = spark.createDataFrame([ioc(i, value, value, 32, feed=feed) for i, value, feed in iocs], IOC_SCHEMA)
+    rows = [("01", "i-1", "aa", "203.0.113.7"), ("01", "i-1", "aa", "203.0.113.7"), ("02", "i-1", "cc", "203.0.113.8"),
+            ("03", "i-2", "aa", "203.0.113.7"), ("0f", None, "aa", "203.0.113.7"), ("05", "i-3", "dd", "203.0.113.9")]
+    alerts = spark.createDataFrame(rows, "alert_id string, instance_uid string, observable_id string, observable_value string")
+    monkeypatch.setattr(network, "network_alerts", lambda *_: alerts)
+    monkeypatch.setattr(network, "indicator_table", lambda *_: table)
+    pivots = network.alert_pivots(spark, "")
+    assert "hashpartitioning(instance_uid" not in pivots._jdf.queryExecution().executedPlan().toString()
+    both = ["feodo_tracker", "ipsum"]
+    assert sorted((p.alert_id, p.feed_name, p.other_iocs, p.other_instances, p.listing_feeds) for p in pivots.collect() if p.feed_name) == [
+        ("01", "ipsum", 1, 1, both), ("02", "ipsum", 1, 0, ["ipsum"]), ("03", "ipsum", 0, 1, both), ("0f", "ipsum", 0, 2, both)
+    ]
+    gone = pivots.where("feed_name is null").collect()
+    assert [(p.alert_id, p.other_iocs, p.other_instances, p.listing_feeds) for p in gone] == [("05", 0, 0, [])]
